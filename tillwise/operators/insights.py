@@ -64,24 +64,34 @@ def lifetime_totals(lines: DataFrame, products: DataFrame) -> DataFrame:
         F.coalesce(F.sum(profit), _zero()).cast(AMOUNT).alias("lifetime_profit"))
 
 
-def units_by_product(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Units per product name; equal names merge across ids, missing products are 'Unknown'."""
-    base = _with_product(lines.groupBy("product_id").agg(F.sum("quantity").alias("units")), products)
+def names_from_ids(per_id_units: DataFrame, products: DataFrame) -> DataFrame:
+    """Units per product name from units per product id ('Unknown' for missing products)."""
+    base = _with_product(per_id_units, products)
     return (base.filter(F.col("product_name").isNotNull())
             .groupBy("product_name").agg(F.sum("units").alias("units")))
 
 
-def top_products(lines: DataFrame, products: DataFrame, k: int = 8) -> DataFrame:
+def units_by_product(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Units per product name; equal names merge across ids, missing products are 'Unknown'."""
+    return names_from_ids(lines.groupBy("product_id").agg(F.sum("quantity").alias("units")), products)
+
+
+def rank_top(per_name: DataFrame, k: int = 8) -> DataFrame:
     """The k names with the most units, ties by name; ranked from 1.
 
     ``limit`` after ``orderBy`` plans as a per-partition top-k, so only k rows per
     partition travel; the rank is numbered over those k rows only.
     """
-    top = units_by_product(lines, products).orderBy(F.desc("units"), F.asc("product_name")).limit(k)
+    top = per_name.orderBy(F.desc("units"), F.asc("product_name")).limit(k)
     rank = F.row_number().over(Window.orderBy(F.desc("units"), F.asc("product_name")))
     return top.select(rank.cast("int").alias("rank"), "product_name", "units")
 
 
+def top_products(lines: DataFrame, products: DataFrame, k: int = 8) -> DataFrame:
+    """The best-sellers chart: the k product names with the most units."""
+    return rank_top(units_by_product(lines, products), k)
+
+
 def latest_sale_date(bills: DataFrame) -> Column:
     """The latest UTC sale date, as a scalar subquery (no round trip to the driver)."""
     return bills.select(F.max(utc_date("created_at"))).scalar()

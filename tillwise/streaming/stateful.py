@@ -1,0 +1,110 @@
+"""Per-key state functions for ``applyInPandasWithState``.
+
+Both keep small, exact state per key and emit only what changed in the micro-batch.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+
+# ---------------------------------------------------------------- sale contributions
+
+SALE_STATE = ("voided boolean, sale_date date, revenue_cents long, profit_cents long, "
+              "profit_lines long, lines long")
+DAY_DELTA = ("sale_date date, revenue_cents long, profit_cents long, profit_lines long, lines long")
+
+
+def sale_contribution(key, batches, state):
+    """Track one sale's counted lines; a void withdraws them whenever it arrives.
+
+    Emits the change to its day's figures: the batch's new lines, or, on a void,
+    minus everything counted so far. Lines arriving after a void count nothing.
+    """
+    if state.exists:
+        voided, day, rev, prof, prof_n, n = state.get
+    else:
+        voided, day, rev, prof, prof_n, n = False, None, 0, 0, 0, 0
+    add_rev = add_prof = add_prof_n = add_n = 0
+    void_now = False
+    for pdf in batches:
+        is_void = pdf["kind"] == "void"
+        if is_void.any():
+            void_now = True
+        lines = pdf[~is_void]
+        if len(lines):
+            if day is None:
+                day = lines["sale_date"].iloc[0]
+            add_rev += int(lines["revenue_cents"].sum())
+            profit = lines["profit_cents"].dropna()
+            add_prof += int(profit.sum())
+            add_prof_n += int(len(profit))
+            add_n += int(len(lines))
+    out = None
+    if voided:
+        pass
+    elif void_now:
+        voided = True
+        if n:
+            out = (day, -rev, -prof, -prof_n, -n)
+        rev = prof = prof_n = n = 0
+    elif add_n:
+        rev, prof, prof_n, n = rev + add_rev, prof + add_prof, prof_n + add_prof_n, n + add_n
+        out = (day, add_rev, add_prof, add_prof_n, add_n)
+    state.update((voided, day, rev, prof, prof_n, n))
+    if out is not None:
+        yield pd.DataFrame([out], columns=["sale_date", "revenue_cents", "profit_cents", "profit_lines", "lines"])
+
+
+# ---------------------------------------------------------------- live stock
+
+STOCK_STATE = "opening long, has_set boolean, set_ts long, set_seq long, set_qty long, pending binary"
+STOCK_OUT = "product_id long, stock long"
+
+
+def _unpack(blob):
+    if not blob:
+        return {}
+    arr = np.frombuffer(blob, dtype=np.int64).reshape(-1, 3)
+    return {int(s): (int(t), int(d)) for t, s, d in arr}
+
+
+def _pack(pending):
+    if not pending:
+        return b""
+    return np.array([(t, s, d) for s, (t, d) in pending.items()], dtype=np.int64).tobytes()
+
+
+def live_stock(key, batches, state):
+    """Balance of one product under sales, voids and counts, exact for late events.
+
+    State holds the latest count (by event time, then seq) and the deduplicated
+    changes after it; changes older than the latest count can no longer matter.
+    Copies of one event (same seq) count once: the first recorded wins.
+    """
+    if state.exists:
+        opening, has_set, set_ts, set_seq, set_qty, blob = state.get
+        pending = _unpack(blob)
+    else:
+        opening, has_set, set_ts, set_seq, set_qty, pending = None, False, 0, 0, 0, {}
+    frames = [pdf for pdf in batches]
+    events = pd.concat(frames).sort_values(["recorded_us", "seq"], kind="stable")
+    if opening is None:
+        opening = int(events["opening"].iloc[0])
+    for ts, seq, kind, qty in zip(events["ts_us"].tolist(), events["seq"].tolist(),
+                                  events["kind"].tolist(), events["quantity"].tolist()):
+        if kind == "set":
+            if has_set and seq == set_seq:
+                continue
+            if not has_set or (ts, seq) > (set_ts, set_seq):
+                has_set, set_ts, set_seq, set_qty = True, ts, seq, qty
+                pending = {s: v for s, v in pending.items() if (v[0], s) > (ts, seq)}
+        else:
+            if has_set and (ts, seq) <= (set_ts, set_seq):
+                continue
+            delta = -qty if kind == "sale" else qty
+            pending.setdefault(seq, (ts, delta))
+    base = set_qty if has_set else opening
+    stock = base + sum(d for _, d in pending.values())
+    state.update((opening, has_set, set_ts, set_seq, set_qty, _pack(pending)))
+    yield pd.DataFrame({"product_id": [key[0]], "stock": [stock]})
