@@ -56,13 +56,24 @@ def top_products_stream(spark: SparkSession, root: str, work: str | None = None,
 
 # ---------------------------------------------------------------- daily revenue
 
+_DAY_FIGURES = ["revenue", "profit", "profit_lines", "lines"]
+
+
+def _day_figures(df: DataFrame) -> DataFrame:
+    return df.groupBy("sale_date").agg(
+        F.sum("revenue").alias("revenue"), F.sum("profit").alias("profit"),
+        F.count("profit").alias("profit_lines"), F.count(F.lit(1)).alias("lines"))
+
+
 def daily_revenue_stream(spark: SparkSession, root: str, work: str | None = None,
                          lines: DataFrame | None = None, voids: DataFrame | None = None) -> DataFrame:
     """Live revenue, profit and line count per sale day; voids withdraw their sale's lines.
 
-    Per-sale state (keyed by sale id) remembers what each sale contributed, so a void
-    arriving before or after its lines is exact. Each micro-batch emits day deltas,
-    which are added to the previous version of the (one row per day) table.
+    Two streaming queries, both evaluated in the JVM: one keeps the figures of every
+    counted line per day (state: one row per day); the other joins counted lines with
+    the distinct voided sale ids (stream-stream join, so a void withdraws lines that
+    arrived before it and lines that arrive after it) and records the withdrawn
+    figures per micro-batch. The live figures are the first minus the sum of the second.
     """
     work = scratch_dir(spark, "daily-revenue", work)
     lines = lines if lines is not None else stream_table(spark, root, "bill_lines")
@@ -70,40 +81,39 @@ def daily_revenue_stream(spark: SparkSession, root: str, work: str | None = None
     bills = read_table(spark, root, "bills").select(F.col("id").alias("sale_id"),
                                                     utc_date("created_at").alias("sale_date"))
     products = read_table(spark, root, "products").select(F.col("id").alias("_pk"), "cost_price")
-    revenue = (F.col("quantity") * F.col("price_at_sale") * 100).cast("bigint")
+    revenue = (F.col("quantity") * F.col("price_at_sale")).cast("decimal(38,2)")
     cost = F.when(F.col("_pk").isNull(), F.lit(0)).otherwise(F.col("cost_price"))
     counted = (lines.join(bills, "sale_id")
                .join(products, F.col("product_id") == F.col("_pk"), "left")
-               .select("sale_id", F.lit("line").alias("kind"), "sale_date",
-                       revenue.alias("revenue_cents"),
-                       (revenue - (F.col("quantity") * cost * 100).cast("bigint")).alias("profit_cents")))
-    withdrawn = voids.select("sale_id", F.lit("void").alias("kind"), F.lit(None).cast("date").alias("sale_date"),
-                             F.lit(None).cast("bigint").alias("revenue_cents"),
-                             F.lit(None).cast("bigint").alias("profit_cents"))
-    deltas = counted.unionByName(withdrawn).groupBy("sale_id").applyInPandasWithState(
-        stateful.sale_contribution, stateful.DAY_DELTA, stateful.SALE_STATE, "append",
-        GroupStateTimeout.NoTimeout)
-    base = f"{work}/days"
-    day_schema = "sale_date date, revenue_cents bigint, profit_cents bigint, profit_lines bigint, lines bigint"
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        previous = before(read_versions(spark, base, day_schema), batch_id)
-        change = batch.groupBy("sale_date").agg(*[F.sum(c).alias(c) for c in day_schema_cols])
-        if previous is not None and not previous.isEmpty():
-            change = newest(previous).unionByName(change).groupBy("sale_date").agg(
-                *[F.sum(c).alias(c) for c in day_schema_cols])
-        write_version(change, base, batch_id)
-
-    day_schema_cols = ["revenue_cents", "profit_cents", "profit_lines", "lines"]
-    _drain(deltas, merge, work)
-    days = read_versions(spark, base, day_schema)
-    if days is None:
+               .select("sale_id", "sale_date", revenue.alias("revenue"),
+                       (revenue - (F.col("quantity") * cost).cast("decimal(38,2)")).alias("profit")))
+
+    def publish_totals(batch: DataFrame, batch_id: int) -> None:
+        write_version(batch, f"{work}/counted", batch_id)
+
+    _drain(_day_figures(counted), publish_totals, f"{work}/counted-query", "complete")
+
+    voided = voids.select("sale_id").dropDuplicates(["sale_id"])
+
+    def publish_withdrawn(batch: DataFrame, batch_id: int) -> None:
+        write_version(_day_figures(batch), f"{work}/withdrawn", batch_id)
+
+    _drain(counted.join(voided, "sale_id"), publish_withdrawn, f"{work}/withdrawn-query")
+
+    schema = "sale_date date, revenue decimal(38,2), profit decimal(38,2), profit_lines bigint, lines bigint"
+    counted_days = read_versions(spark, f"{work}/counted", schema)
+    if counted_days is None:
         return spark.createDataFrame([], "sale_date date, revenue decimal(38,2), profit decimal(38,2), lines bigint")
-    return (newest(days).filter(F.col("lines") > 0)
-            .select("sale_date", (F.col("revenue_cents").cast("decimal(38,0)") / 100).cast("decimal(38,2)").alias("revenue"),
-                    F.when(F.col("profit_lines") > 0,
-                           (F.col("profit_cents").cast("decimal(38,0)") / 100).cast("decimal(38,2)")).alias("profit"),
-                    "lines"))
+    current = newest(counted_days)
+    withdrawn = read_versions(spark, f"{work}/withdrawn", schema)
+    if withdrawn is not None:
+        negated = withdrawn.drop("batch_id").select("sale_date", *[(-F.col(c)).alias(c) for c in _DAY_FIGURES])
+        current = current.unionByName(negated)
+    merged = current.groupBy("sale_date").agg(*[F.sum(c).alias(c) for c in _DAY_FIGURES])
+    return (merged.filter(F.col("lines") > 0)
+            .select("sale_date", F.col("revenue").cast("decimal(38,2)").alias("revenue"),
+                    F.when(F.col("profit_lines") > 0, F.col("profit")).cast("decimal(38,2)").alias("profit"),
+                    F.col("lines").cast("bigint").alias("lines")))
 
 
 # ---------------------------------------------------------------- live stock

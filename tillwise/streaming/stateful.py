@@ -1,61 +1,10 @@
-"""Per-key state functions for ``applyInPandasWithState``.
-
-Both keep small, exact state per key and emit only what changed in the micro-batch.
-"""
+"""Per-key state function for ``applyInPandasWithState``: live stock of one product."""
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
 
-# ---------------------------------------------------------------- sale contributions
-
-SALE_STATE = ("voided boolean, sale_date date, revenue_cents long, profit_cents long, "
-              "profit_lines long, lines long")
-DAY_DELTA = ("sale_date date, revenue_cents long, profit_cents long, profit_lines long, lines long")
-
-
-def sale_contribution(key, batches, state):
-    """Track one sale's counted lines; a void withdraws them whenever it arrives.
-
-    Emits the change to its day's figures: the batch's new lines, or, on a void,
-    minus everything counted so far. Lines arriving after a void count nothing.
-    """
-    if state.exists:
-        voided, day, rev, prof, prof_n, n = state.get
-    else:
-        voided, day, rev, prof, prof_n, n = False, None, 0, 0, 0, 0
-    add_rev = add_prof = add_prof_n = add_n = 0
-    void_now = False
-    for pdf in batches:
-        is_void = pdf["kind"] == "void"
-        if is_void.any():
-            void_now = True
-        lines = pdf[~is_void]
-        if len(lines):
-            if day is None:
-                day = lines["sale_date"].iloc[0]
-            add_rev += int(lines["revenue_cents"].sum())
-            profit = lines["profit_cents"].dropna()
-            add_prof += int(profit.sum())
-            add_prof_n += int(len(profit))
-            add_n += int(len(lines))
-    out = None
-    if voided:
-        pass
-    elif void_now:
-        voided = True
-        if n:
-            out = (day, -rev, -prof, -prof_n, -n)
-        rev = prof = prof_n = n = 0
-    elif add_n:
-        rev, prof, prof_n, n = rev + add_rev, prof + add_prof, prof_n + add_prof_n, n + add_n
-        out = (day, add_rev, add_prof, add_prof_n, add_n)
-    state.update((voided, day, rev, prof, prof_n, n))
-    if out is not None:
-        yield pd.DataFrame([out], columns=["sale_date", "revenue_cents", "profit_cents", "profit_lines", "lines"])
-
-
 # ---------------------------------------------------------------- live stock
 
 STOCK_STATE = "opening long, has_set boolean, set_ts long, set_seq long, set_qty long, pending binary"
