@@ -13,7 +13,7 @@ import pytest
 from tests import brute
 from tests.compare import norm, rows_of_spark
 from tests.conftest import data_root
-from tillwise.plans import reports, runs
+from tillwise.plans import reports
 
 FOLDERS = ["sf0.001", "odd"]
 _WS = r"[\s\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
@@ -127,7 +127,7 @@ def test_approximate_reports_within_bounds(spark, folder):
 def test_demand_forecast_matches_formula(spark):
     import datetime as dt
     root = data_root("sf0.001")
-    got = {r.product_id: r for r in runs.demand_forecast(spark, root).collect()}
+    got = {r.product_id: r for r in reports.demand_forecast(spark, root).collect()}
     bills = {b["id"]: brute.utc_day(b["created_at"]) for b in brute.table(root, "bills")}
     as_of = max(bills.values())
     daily = defaultdict(lambda: defaultdict(int))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.operators import carts, catalog, imports, insights, invoices, lines, sales, settings, stock
+from tillwise.operators import carts, catalog, forecast, imports, insights, invoices, lines, sales, settings, stock
 from tillwise.sources.tables import read_table
 from tillwise.sources.uploads import upload_headers, upload_rows
 
@@ -441,6 +441,14 @@ WHERE total_amount <> line_total
 """
 
 
+def demand_forecast(spark: SparkSession, root: str, as_of=None, history_days: int = 28,
+                    horizon_days: int = 7, lead_days: int = 7) -> DataFrame:
+    """Forecast units per product and suggest reorder thresholds from recent sales."""
+    t = _t(spark, root)
+    return forecast.demand_forecast(t("bill_lines"), t("bills"), t("products"), as_of,
+                                    history_days, horizon_days, lead_days)
+
+
 # ---------------------------------------------------------------- sale headers
 
 def recent_sales(spark: SparkSession, root: str) -> DataFrame:
