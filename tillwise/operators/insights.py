@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.functions.text import normalize_phone, strip_outer_space, utc_date, utc_month
+from tillwise.functions.text import normalize_phone, strip_outer_space, utc_date, utc_month, wall_clock
 
 AMOUNT = "decimal(38,2)"
 def _zero() -> Column:
@@ -275,3 +275,37 @@ def bill_reconciliation(bills: DataFrame, lines: DataFrame) -> DataFrame:
             .select("id", "total_amount", "line_total",
                     (F.col("total_amount") - F.col("line_total")).cast(AMOUNT).alias("difference"),
                     "line_count"))
+
+
+def dead_stock(lines: DataFrame, bills: DataFrame, products: DataFrame, as_of=None, days: int = 90) -> DataFrame:
+    """Products with stock on hand and no units sold in the ``days`` days up to ``as_of``.
+
+    ``as_of`` defaults to the latest sale date. Shows the stock tied up at cost and the
+    last sale date ever (null when never sold), most money tied up first.
+    """
+    day = _as_of_column(bills, as_of)
+    sale_day = bills.select(F.col("id").alias("sale_id"), utc_date("created_at").alias("sale_date"))
+    per_product = (lines.select("sale_id", "product_id", "quantity").join(sale_day, "sale_id")
+                   .groupBy("product_id")
+                   .agg(F.max("sale_date").alias("last_sale_date"),
+                        F.sum(F.when(F.col("sale_date") > F.date_sub(day, days), F.col("quantity")))
+                        .alias("_recent")))
+    stocked = products.filter(F.col("current_stock") > 0).select(
+        F.col("id").alias("product_id"), "name", "category", "current_stock", "cost_price")
+    joined = stocked.join(per_product, "product_id", "left")
+    return (joined.filter(F.coalesce(F.col("_recent"), F.lit(0)) <= 0)
+            .select("product_id", "name", "category", "current_stock",
+                    (F.col("current_stock") * F.col("cost_price")).cast(AMOUNT).alias("stock_at_cost"),
+                    "last_sale_date"))
+
+
+def hourly_sales_profile(bills: DataFrame, tz: str = "UTC") -> DataFrame:
+    """Bills and value per weekday and hour of day (in ``tz``), for staffing the till.
+
+    weekday is 1 (Monday) to 7 (Sunday).
+    """
+    local = wall_clock("created_at", tz)
+    weekday = ((F.dayofweek(local) + 5) % 7 + 1).alias("weekday")
+    return (bills.select(weekday, F.hour(local).alias("hour"), "total_amount")
+            .groupBy("weekday", "hour")
+            .agg(F.count(F.lit(1)).alias("bills"), F.sum("total_amount").cast(AMOUNT).alias("amount")))

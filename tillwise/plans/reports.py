@@ -449,6 +449,36 @@ def demand_forecast(spark: SparkSession, root: str, as_of=None, history_days: in
                                     history_days, horizon_days, lead_days)
 
 
+def dead_stock(spark: SparkSession, root: str, as_of=None, days: int = 90) -> DataFrame:
+    """Stocked products that sold nothing in the last ``days`` days."""
+    t = _t(spark, root)
+    return insights.dead_stock(t("bill_lines"), t("bills"), t("products"), as_of, days)
+
+
+DEAD_STOCK_SQL = f"""
+WITH d AS (SELECT max({_DAY}) AS as_of FROM bills),
+s AS (SELECT l.product_id, max({_DAY}) AS last_sale_date,
+        sum(CASE WHEN {_DAY} > (SELECT as_of FROM d) - 90 THEN l.quantity END) AS recent
+      FROM bill_lines l JOIN bills b ON b.id = l.sale_id GROUP BY l.product_id)
+SELECT p.id AS product_id, p.name, p.category, p.current_stock,
+  CAST(p.current_stock * p.cost_price AS DECIMAL(38,2)) AS stock_at_cost, s.last_sale_date
+FROM products p LEFT JOIN s ON s.product_id = p.id
+WHERE p.current_stock > 0 AND coalesce(s.recent, 0) <= 0
+"""
+
+
+def hourly_sales_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Bills and value per weekday and hour of day."""
+    return insights.hourly_sales_profile(_t(spark, root)("bills"))
+
+
+HOURLY_SALES_PROFILE_SQL = """
+SELECT isodow(created_at AT TIME ZONE 'UTC') AS weekday, hour(created_at AT TIME ZONE 'UTC') AS hour,
+  count(*) AS bills, CAST(sum(total_amount) AS DECIMAL(38,2)) AS amount
+FROM bills GROUP BY 1, 2
+"""
+
+
 # ---------------------------------------------------------------- sale headers
 
 def recent_sales(spark: SparkSession, root: str) -> DataFrame:

@@ -176,7 +176,12 @@ def checkout_stream(spark: SparkSession, root: str, work: str | None = None,
     def record(batch: DataFrame, batch_id: int) -> None:
         write_version(batch.select("cart_id", "ts", "customer_phone", "payment_mode"), feed_base, batch_id)
         feed = read_versions(spark, feed_base, feed_schema).filter(F.col("batch_id") <= batch_id).drop("batch_id")
-        done = checkout_ops.checkout(feed, t("cart_adds"), t("cart_changes"), t("products"), t("bills"))
+        bills, products = t("bills"), t("products")
+        allocated = checkout_ops.allocated_lines(feed, t("cart_adds"), products, bills)
+        write_version(allocated, f"{work}/allocated", batch_id)
+        allocated = read_versions(spark, f"{work}/allocated").filter(F.col("batch_id") == batch_id).drop("batch_id")
+        done = checkout_ops.record_sales(checkout_ops.checkout_headers(feed, bills), allocated,
+                                         t("cart_changes"), products)
         write_version(done.sales, f"{work}/sales", batch_id)
         write_version(done.new_lines, f"{work}/lines", batch_id)
         write_version(done.products, f"{work}/products", batch_id)
