@@ -166,3 +166,22 @@ def test_catalog_import_writes_products_with_new_ids(spark, scratch):
     assert appended == result.count()
     files = spark.read.parquet(f"{scratch}/rejected_files.parquet").collect()
     assert all(r.missing or r.unknown for r in files)
+
+
+def test_import_stream_from_a_drop_folder(spark, uploads):
+    import os
+    import tempfile
+    from tillwise import streaming
+    from tillwise.sources.uploads import upload_folder
+    folder = tempfile.mkdtemp(prefix="run-drop-", dir="/tmp")
+    for path, content in FILES.items():
+        with open(os.path.join(folder, os.path.basename(path)), "wb") as handle:
+            handle.write(content)
+    root = data_root("sf0.001")
+    work = tempfile.mkdtemp(prefix="run-work-", dir="/tmp")
+    got = streaming.catalog_import_stream(spark, root, work, uploads=upload_folder(spark, folder, stream=True))
+    dropped = upload_folder(spark, folder)
+    expected = imports.import_rows(upload_rows(dropped), imports.file_check(upload_headers(dropped)))
+    assert sorted(got.collect()) == sorted(expected.collect())
+    assert {r.source_path.rsplit("/", 1)[-1] for r in got.collect()} == {
+        "headers.csv", "latin1.CSV", "quoted.csv", "reordered.csv", "bad.csv", "two_sheets.xlsx"}

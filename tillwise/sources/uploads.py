@@ -193,3 +193,18 @@ def upload_rows(uploads: DataFrame) -> DataFrame:
 def binary_file_uploads(df: DataFrame) -> DataFrame:
     """Shape a ``binaryFile`` source (batch or stream) like the uploads table."""
     return df.select("path", F.col("modificationTime").alias("modified_at"), "length", "content")
+
+
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
+
+def upload_folder(spark, folder: str, stream: bool = False) -> DataFrame:
+    """Catalog files dropped in ``folder`` (``*.csv``/``*.xlsx``, any case) as upload rows.
+
+    With ``stream=True`` it is a file stream: files landing later arrive as new
+    micro-batches, oldest first.
+    """
+    reader = spark.readStream.schema(BINARY_FILE_SCHEMA) if stream else spark.read
+    files = (reader.format("binaryFile").option("recursiveFileLookup", "true")
+             .option("pathGlobFilter", "*.{csv,CSV,Csv,xlsx,XLSX,Xlsx}"))
+    return binary_file_uploads(files.load(folder))
