@@ -35,14 +35,16 @@ def reorder_alerts(products: DataFrame) -> DataFrame:
     return ranked.select("position", "id", "name", "current_stock", "min_stock_level")
 
 
-def search_products(products: DataFrame, term: str | None = "led bulb") -> DataFrame:
+def search_products(products: DataFrame, term: str | None = "led bulb", literal: bool = False) -> DataFrame:
     """Grid rows whose name contains a match of ``term``, ignoring case for all Unicode letters.
 
-    The term is a regular expression; an empty term keeps every product.
+    The term is a regular expression, or plain text with ``literal=True``; an empty
+    term keeps every product.
     """
     rows = products
     if term:
-        rows = rows.filter(F.col("name").rlike("(?iu)" + term))
+        pattern = "\\Q" + term.replace("\\E", "\\E\\\\E\\Q") + "\\E" if literal else term
+        rows = rows.filter(F.col("name").rlike("(?iu)" + pattern))
     return rows.select(*GRID_COLUMNS)
 
 

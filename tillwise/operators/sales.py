@@ -18,14 +18,16 @@ def recent_sales(bills: DataFrame) -> DataFrame:
     return with_position(bills.select(*BILL_COLUMNS), _newest_first()).select("position", *BILL_COLUMNS)
 
 
-def search_sales_by_phone(bills: DataFrame, term: str | None = "^91") -> DataFrame:
+def search_sales_by_phone(bills: DataFrame, term: str | None = "^91", literal: bool = False) -> DataFrame:
     """Bills whose phone contains a match of the case-sensitive regular expression ``term``.
 
-    Null phones never match; an empty term keeps every bill.
+    With ``literal=True`` the term is plain text (so '+91' works). Null phones never
+    match; an empty term keeps every bill.
     """
     rows = bills.select(*BILL_COLUMNS)
     if term:
-        rows = rows.filter(F.col("customer_phone").rlike(term))
+        rows = rows.filter(F.col("customer_phone").contains(term) if literal
+                           else F.col("customer_phone").rlike(term))
     return rows
 
 
