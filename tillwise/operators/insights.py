@@ -21,8 +21,18 @@ def _zero() -> Column:
     return F.lit(0).cast(AMOUNT)
 
 
-def _revenue() -> Column:
-    return (F.col("quantity") * F.col("price_at_sale")).cast(AMOUNT)
+def _revenue_cents() -> Column:
+    """A line's revenue in whole cents as a long: summed far faster than 38-digit decimals.
+
+    Exact for money with two decimals; with ANSI arithmetic an overflow fails loudly.
+    """
+    return F.col("quantity") * (F.col("price_at_sale") * 100).cast("bigint")
+
+
+def from_cents(cents) -> Column:
+    """Cents (long) back to an exact ``decimal(38,2)`` amount."""
+    c = F.col(cents) if isinstance(cents, str) else cents
+    return (c.cast("decimal(38,0)") / 100).cast(AMOUNT)
 
 
 def per_product(lines: DataFrame) -> DataFrame:
@@ -30,7 +40,7 @@ def per_product(lines: DataFrame) -> DataFrame:
     return lines.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum("quantity").alias("units"),
-        F.sum(_revenue()).cast(AMOUNT).alias("revenue"))
+        from_cents(F.sum(_revenue_cents())).alias("revenue"))
 
 
 def _with_product(per_id: DataFrame, products: DataFrame) -> DataFrame:
@@ -112,27 +122,29 @@ def revenue_today(lines: DataFrame, bills: DataFrame, as_of=None) -> DataFrame:
     plain timestamp range on ``created_at``, which the Parquet scan can skip by.
     """
     day = _as_of_column(bills, as_of)
-    two_days = bills.select(F.col("id").alias("sale_id"), utc_date("created_at").alias("sale_date"))
+    sale_day = utc_date("created_at").alias("sale_date")
+    two_days = bills
     if as_of is not None:
-        d = day_value = as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(as_of)
+        d = as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(as_of)
+        # A coarse instant range around the day (wide enough for any zone) the scan can use.
         lo = dt.datetime.combine(d - dt.timedelta(days=2), dt.time(), dt.timezone.utc)
-        hi = dt.datetime.combine(day_value + dt.timedelta(days=2), dt.time(), dt.timezone.utc)
-        two_days = bills.filter((F.col("created_at") >= F.lit(lo)) & (F.col("created_at") < F.lit(hi))) \
-            .select(F.col("id").alias("sale_id"), utc_date("created_at").alias("sale_date"))
-    two_days = two_days.filter(F.col("sale_date").between(F.date_sub(day, 1), day))
-    revenue = _revenue()
+        hi = dt.datetime.combine(d + dt.timedelta(days=2), dt.time(), dt.timezone.utc)
+        two_days = bills.filter((F.col("created_at") >= F.lit(lo)) & (F.col("created_at") < F.lit(hi)))
+    two_days = (two_days.select(F.col("id").alias("sale_id"), sale_day)
+                .filter(F.col("sale_date").between(F.date_sub(day, 1), day)))
+    cents = _revenue_cents()
     joined = lines.select("sale_id", "quantity", "price_at_sale").join(two_days, "sale_id")
     sums = joined.agg(
-        F.coalesce(F.sum(F.when(F.col("sale_date") == day, revenue)), _zero()).cast(AMOUNT).alias("today"),
-        F.coalesce(F.sum(F.when(F.col("sale_date") == F.date_sub(day, 1), revenue)), _zero())
-        .cast(AMOUNT).alias("yesterday"))
+        F.coalesce(from_cents(F.sum(F.when(F.col("sale_date") == day, cents))), _zero()).alias("today"),
+        F.coalesce(from_cents(F.sum(F.when(F.col("sale_date") == F.date_sub(day, 1), cents))), _zero())
+        .alias("yesterday"))
     return sums.select(day.alias("as_of"), "today", "yesterday",
                        (F.col("today") - F.col("yesterday")).cast(AMOUNT).alias("delta"))
 
 
 def revenue_per_day(lines: DataFrame, bills: DataFrame) -> DataFrame:
     """Revenue per UTC sale day; lines are summed per sale before meeting the bills."""
-    per_sale = lines.groupBy("sale_id").agg(F.sum(_revenue()).alias("revenue"))
+    per_sale = lines.groupBy("sale_id").agg(from_cents(F.sum(_revenue_cents())).alias("revenue"))
     sale_day = bills.select(F.col("id").alias("sale_id"), utc_date("created_at").alias("sale_date"))
     return (per_sale.join(sale_day, "sale_id").groupBy("sale_date")
             .agg(F.sum("revenue").cast(AMOUNT).alias("revenue")))
@@ -186,7 +198,7 @@ def _lines_by_month(lines: DataFrame, bills: DataFrame) -> DataFrame:
     month = bills.select(F.col("id").alias("sale_id"), utc_month("created_at").alias("month"))
     return (lines.select("sale_id", "product_id", "quantity", "price_at_sale").join(month, "sale_id")
             .groupBy("sale_id", "month", "product_id")
-            .agg(F.sum("quantity").alias("units"), F.sum(_revenue()).alias("revenue")))
+            .agg(F.sum("quantity").alias("units"), from_cents(F.sum(_revenue_cents())).alias("revenue")))
 
 
 def category_monthly_sales(lines: DataFrame, bills: DataFrame, products: DataFrame) -> DataFrame:
@@ -265,7 +277,8 @@ def approx_bill_value_quantiles(bills: DataFrame, accuracy: int = 10000) -> Data
 
 def bill_reconciliation(bills: DataFrame, lines: DataFrame) -> DataFrame:
     """Bills whose stored total differs from the sum of their lines."""
-    per_sale = lines.groupBy("sale_id").agg(F.sum(_revenue()).alias("_sum"), F.count(F.lit(1)).alias("_n"))
+    per_sale = lines.groupBy("sale_id").agg(from_cents(F.sum(_revenue_cents())).alias("_sum"),
+                                            F.count(F.lit(1)).alias("_n"))
     joined = bills.select("id", "total_amount").join(
         per_sale, F.col("id") == F.col("sale_id"), "left")
     line_total = F.coalesce("_sum", _zero()).cast(AMOUNT)
