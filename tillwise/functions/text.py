@@ -22,7 +22,10 @@ def wall_clock(ts, tz: str = "UTC") -> Column:
     """
     spark = SparkSession.getActiveSession()
     session_tz = spark.conf.get("spark.sql.session.timeZone") if spark else "UTC"
-    return F.convert_timezone(F.lit(session_tz), F.lit(tz), _col(ts).cast("timestamp_ntz"))
+    local = _col(ts).cast("timestamp_ntz")
+    if session_tz == tz:
+        return local
+    return F.convert_timezone(F.lit(session_tz), F.lit(tz), local)
 
 
 def utc_date(ts, tz: str = "UTC") -> Column:

@@ -189,40 +189,37 @@ def dashboard_kpis(lines: DataFrame, bills: DataFrame, products: DataFrame, as_o
                     "lifetime_revenue", "lifetime_profit", "reorder_count"))
 
 
-def _lines_by_month(lines: DataFrame, bills: DataFrame) -> DataFrame:
-    """Units and revenue per (sale, month, product).
-
-    Lines meet their bill first (a join on sale id), so the per-sale grouping that
-    follows reuses that partitioning instead of shuffling the lines a second time.
-    """
+def _lines_with_month(lines: DataFrame, bills: DataFrame) -> DataFrame:
+    """Lines that have a bill, with the bill's UTC month."""
     month = bills.select(F.col("id").alias("sale_id"), utc_month("created_at").alias("month"))
-    return (lines.select("sale_id", "product_id", "quantity", "price_at_sale").join(month, "sale_id")
-            .groupBy("sale_id", "month", "product_id")
-            .agg(F.sum("quantity").alias("units"), from_cents(F.sum(_revenue_cents())).alias("revenue")))
+    return lines.select("sale_id", "product_id", "quantity", "price_at_sale").join(month, "sale_id")
 
 
 def category_monthly_sales(lines: DataFrame, bills: DataFrame, products: DataFrame) -> DataFrame:
-    """Units, revenue, profit and distinct bills per product category and month."""
+    """Units, revenue, profit and distinct bills per product category and month.
+
+    Lines are summed per (category, month, bill) first, which also makes the bill count
+    a plain count in the second step; both steps aggregate map-side before shuffling.
+    """
     product = products.select(F.col("id").alias("_pk"), "category", "cost_price")
-    joined = _lines_by_month(lines, bills).join(product, F.col("product_id") == F.col("_pk"), "left")
+    joined = _lines_with_month(lines, bills).join(product, F.col("product_id") == F.col("_pk"), "left")
     missing = F.col("_pk").isNull()
     category = F.when(missing, F.lit("Unknown")).otherwise(F.col("category"))
-    cost = F.when(missing, F.lit(0).cast("decimal(18,2)")).otherwise(F.col("cost_price"))
-    profit = F.col("revenue") - (cost * F.col("units")).cast(AMOUNT)
-    per_bill = (joined.select(category.alias("category"), "month", "sale_id", "units", "revenue",
-                              profit.alias("profit"))
+    cost_cents = F.when(missing, F.lit(0)).otherwise((F.col("cost_price") * 100).cast("bigint"))
+    revenue = _revenue_cents()
+    per_bill = (joined.select(category.alias("category"), "month", "sale_id", "quantity",
+                              revenue.alias("_rev"), (revenue - F.col("quantity") * cost_cents).alias("_profit"))
                 .groupBy("category", "month", "sale_id")
-                .agg(F.sum("units").alias("units"), F.sum("revenue").alias("revenue"),
-                     F.sum("profit").alias("profit")))
+                .agg(F.sum("quantity").alias("units"), F.sum("_rev").alias("_rev"), F.sum("_profit").alias("_profit")))
     return per_bill.groupBy("category", "month").agg(
-        F.sum("units").alias("units"), F.sum("revenue").cast(AMOUNT).alias("revenue"),
-        F.sum("profit").cast(AMOUNT).alias("profit"), F.count(F.lit(1)).alias("bills"))
+        F.sum("units").alias("units"), from_cents(F.sum("_rev")).alias("revenue"),
+        from_cents(F.sum("_profit")).alias("profit"), F.count(F.lit(1)).alias("bills"))
 
 
 def top_products_monthly(lines: DataFrame, bills: DataFrame, products: DataFrame, k: int = 8) -> DataFrame:
     """The k best-selling names per month, ranked from 1 (ties by name)."""
-    per_month_product = (_lines_by_month(lines, bills)
-                         .groupBy("month", "product_id").agg(F.sum("units").alias("units")))
+    per_month_product = (_lines_with_month(lines, bills)
+                         .groupBy("month", "product_id").agg(F.sum("quantity").alias("units")))
     named = _with_product(per_month_product, products).filter(F.col("product_name").isNotNull())
     per_name = named.groupBy("month", "product_name").agg(F.sum("units").alias("units"))
     rank = F.row_number().over(Window.partitionBy("month").orderBy(F.desc("units"), F.asc("product_name")))
