@@ -11,7 +11,8 @@ def build_session(master: str = "local[*]", app_name: str = "tillwise",
                   shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
     """Create (or fetch) a session with the settings the jobs are written for.
 
-    UTC session time, adaptive execution with skew-join splitting, and no web UI.
+    UTC session time, adaptive execution with skew-join splitting, no web UI, and
+    checkpoint files removed by Spark once the data they hold is no longer referenced.
     On a cluster, pass the cluster's own master and leave the rest to its defaults.
     """
     builder = (
@@ -24,6 +25,7 @@ def build_session(master: str = "local[*]", app_name: str = "tillwise",
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
