@@ -319,3 +319,49 @@ def hourly_sales_profile(bills: DataFrame, tz: str = "UTC") -> DataFrame:
     return (bills.select(weekday, F.hour(local).alias("hour"), "total_amount")
             .groupBy("weekday", "hour")
             .agg(F.count(F.lit(1)).alias("bills"), F.sum("total_amount").cast(AMOUNT).alias("amount")))
+
+
+def till_cash_summary(bills: DataFrame, voids: DataFrame) -> DataFrame:
+    """The till closing report: per UTC sale day and payment method, bills recorded, bills
+    voided since, and what remains.
+
+    A sale voided several times counts once; void requests for unknown sales count
+    nowhere, as in the void run. The distinct void ids are hash-partitioned by sale id,
+    which is also the join key, so the voids shuffle once.
+    """
+    voided = voids.select(F.col("sale_id").alias("id")).distinct().withColumn("_void", F.lit(True))
+    flagged = (bills.select("id", utc_date("created_at").alias("sale_date"), _mode().alias("mode"), "total_amount")
+               .join(voided, "id", "left"))
+    is_void = F.col("_void").isNotNull()
+    totals = flagged.groupBy("sale_date", "mode").agg(
+        F.count(F.lit(1)).alias("bills"),
+        F.sum("total_amount").cast(AMOUNT).alias("amount"),
+        F.count(F.when(is_void, F.lit(1))).alias("voided_bills"),
+        F.coalesce(F.sum(F.when(is_void, F.col("total_amount"))), _zero()).cast(AMOUNT).alias("voided_amount"))
+    return totals.select(
+        "sale_date", "mode", "bills", "amount", "voided_bills", "voided_amount",
+        (F.col("bills") - F.col("voided_bills")).alias("net_bills"),
+        (F.col("amount") - F.col("voided_amount")).cast(AMOUNT).alias("net_amount"))
+
+
+def customer_recency(bills: DataFrame, as_of=None) -> DataFrame:
+    """Follow-up list per normalized phone: bills and spend, first and last purchase day,
+    days since the last purchase (up to ``as_of``, by default the latest sale day) and the
+    mean gap in days between distinct purchase days (null for a single day).
+
+    Bills are first summed per (phone, day), which spreads even a very busy phone over
+    its days, and only those rows are grouped per phone.
+    """
+    day = _as_of_column(bills, as_of)
+    per_day = (_phone_bills(bills)
+               .groupBy("phone", utc_date("created_at").alias("_day"))
+               .agg(F.count(F.lit(1)).alias("_bills"), F.sum("total_amount").alias("_spent")))
+    per_phone = per_day.groupBy("phone").agg(
+        F.sum("_bills").alias("bills"), F.sum("_spent").cast(AMOUNT).alias("spent"),
+        F.min("_day").alias("first_purchase_date"), F.max("_day").alias("last_purchase_date"),
+        F.count(F.lit(1)).alias("active_days"))
+    span = F.datediff("last_purchase_date", "first_purchase_date").cast("double")
+    return per_phone.select(
+        "phone", "bills", "spent", "first_purchase_date", "last_purchase_date", "active_days",
+        F.datediff(day, F.col("last_purchase_date")).alias("days_since_last"),
+        F.when(F.col("active_days") > 1, span / (F.col("active_days") - 1)).alias("mean_gap_days"))

@@ -479,6 +479,46 @@ FROM bills GROUP BY 1, 2
 """
 
 
+def till_cash_summary(spark: SparkSession, root: str) -> DataFrame:
+    """The till closing report: bills recorded, voided and remaining per day and payment method."""
+    t = _t(spark, root)
+    return insights.till_cash_summary(t("bills"), t("void_requests"))
+
+
+TILL_CASH_SUMMARY_SQL = f"""
+SELECT sale_date, mode, count(*) AS bills, CAST(sum(total_amount) AS DECIMAL(38,2)) AS amount,
+  count(*) FILTER (WHERE voided) AS voided_bills,
+  CAST(coalesce(sum(total_amount) FILTER (WHERE voided), 0) AS DECIMAL(38,2)) AS voided_amount,
+  count(*) - count(*) FILTER (WHERE voided) AS net_bills,
+  CAST(sum(total_amount) - coalesce(sum(total_amount) FILTER (WHERE voided), 0) AS DECIMAL(38,2)) AS net_amount
+FROM (SELECT {_DAY} AS sale_date,
+        CASE lower(trim(payment_mode)) WHEN 'cash' THEN 'Cash' WHEN 'upi' THEN 'UPI' WHEN 'card' THEN 'Card'
+             ELSE 'Other' END AS mode,
+        total_amount, id IN (SELECT sale_id FROM void_requests) AS voided
+      FROM bills)
+GROUP BY 1, 2
+"""
+
+
+def customer_recency(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Days since the last purchase and purchase frequency per customer phone."""
+    return insights.customer_recency(_t(spark, root)("bills"), as_of)
+
+
+CUSTOMER_RECENCY_SQL = f"""
+WITH d AS (SELECT max({_DAY}) AS as_of FROM bills),
+per_day AS (
+  SELECT phone, {_DAY} AS day, count(*) AS n, sum(total_amount) AS spent
+  FROM (SELECT *, {_PHONE} AS phone FROM bills WHERE customer_phone IS NOT NULL AND customer_phone <> '')
+  WHERE phone <> '' GROUP BY 1, 2)
+SELECT phone, sum(n) AS bills, CAST(sum(spent) AS DECIMAL(38,2)) AS spent,
+  min(day) AS first_purchase_date, max(day) AS last_purchase_date, count(*) AS active_days,
+  datediff('day', max(day), (SELECT as_of FROM d)) AS days_since_last,
+  CASE WHEN count(*) > 1 THEN datediff('day', min(day), max(day)) / (count(*) - 1) END AS mean_gap_days
+FROM per_day GROUP BY phone
+"""
+
+
 # ---------------------------------------------------------------- sale headers
 
 def recent_sales(spark: SparkSession, root: str) -> DataFrame:
@@ -588,6 +628,45 @@ def stock_ledger(spark: SparkSession, root: str) -> DataFrame:
     return stock.stock_ledger(t("stock_moves"), t("products"))
 
 
+def stock_turnover(spark: SparkSession, root: str) -> DataFrame:
+    """Units sold over average stock per product and month, from the stock ledger."""
+    t = _t(spark, root)
+    return stock.stock_turnover(t("stock_moves"), t("products"))
+
+
+STOCK_TURNOVER_SQL = """
+WITH events AS (
+  SELECT product_id, seq, arg_min(ts, recorded_at) AS ts, arg_min(kind, recorded_at) AS kind,
+    arg_min(quantity, recorded_at) AS quantity
+  FROM stock_moves GROUP BY product_id, seq),
+segments AS (
+  SELECT *, sum(CASE WHEN kind = 'set' THEN 1 ELSE 0 END)
+      OVER (PARTITION BY product_id ORDER BY ts, seq ROWS UNBOUNDED PRECEDING) AS segment,
+    CASE kind WHEN 'sale' THEN -quantity WHEN 'void' THEN quantity ELSE 0 END AS delta
+  FROM events),
+ledger AS (
+  SELECT s.*, CASE WHEN segment = 0 THEN coalesce(p.current_stock, 0) ELSE first_value(quantity) OVER w END
+      + sum(delta) OVER w AS balance
+  FROM segments s LEFT JOIN products p ON p.id = s.product_id
+  WINDOW w AS (PARTITION BY s.product_id, segment ORDER BY ts, seq ROWS UNBOUNDED PRECEDING)),
+monthly AS (
+  SELECT product_id, CAST(date_trunc('month', ts AT TIME ZONE 'UTC') AS DATE) AS month,
+    last(balance ORDER BY ts, seq) AS closing_stock,
+    sum(CASE WHEN kind = 'sale' THEN quantity ELSE 0 END) AS units_sold,
+    sum(CASE WHEN kind = 'void' THEN quantity ELSE 0 END) AS units_returned
+  FROM ledger GROUP BY 1, 2),
+opened AS (
+  SELECT m.*, p.name, coalesce(lag(closing_stock) OVER (PARTITION BY m.product_id ORDER BY month),
+                              p.current_stock, 0) AS opening_stock
+  FROM monthly m LEFT JOIN products p ON p.id = m.product_id)
+SELECT product_id, name, month, opening_stock, closing_stock, units_sold, units_returned,
+  (opening_stock + closing_stock) / 2 AS average_stock,
+  CASE WHEN opening_stock + closing_stock > 0
+       THEN (units_sold - units_returned) / ((opening_stock + closing_stock) / 2) END AS turnover
+FROM opened
+"""
+
+
 # ---------------------------------------------------------------- settings and invoices
 
 def effective_settings(spark: SparkSession, root: str, default_shop: str = "My Shop") -> DataFrame:
