@@ -29,12 +29,14 @@ STATIC = ["products", "bills", "bill_lines", "cart_adds", "cart_changes", "check
 
 
 def _feed_folder(src: str, feed: str, parts: int, upto: int | None = None, dst: str | None = None,
-                 fed: tuple = ()) -> str:
+                 fed: tuple = (), arrival: str | None = None) -> str:
     dst = dst or tempfile.mkdtemp(prefix="run-feed-", dir="/tmp")
     for name in STATIC:
         if name != feed and name not in fed and not os.path.exists(f"{dst}/{name}.parquet"):
             shutil.copyfile(f"{src}/{name}.parquet", f"{dst}/{name}.parquet")
     rows = pq.read_table(f"{src}/{feed}.parquet")
+    if arrival:
+        rows = rows.sort_by([(arrival, "ascending")])
     step = -(-rows.num_rows // parts)
     for i in range(parts if upto is None else upto):
         pq.write_table(rows.slice(i * step, step), f"{dst}/{feed}-{i:03d}.parquet")
@@ -132,3 +134,43 @@ def test_catalog_import_stream_imports_each_path_once(spark):
     assert_same(rows_of_spark(got), rows_of_spark(runs.catalog_import(spark, src)), "catalog_import_stream")
     ids = spark.read.parquet(f"{work}/products").select("id").distinct().count()
     assert ids == got.count()
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_stock_stream_with_lateness_bound(spark, folder):
+    # Fed in arrival order, events here come at most four days behind the newest one, so
+    # a five-day bound drops nothing and the folded state must give the exact balances.
+    src = data_root(folder)
+    work = tempfile.mkdtemp(prefix="run-work-", dir="/tmp")
+    feed = _feed_folder(src, "stock_moves", 6, upto=3, arrival="recorded_at")
+    streaming.stock_stream(spark, feed, work, moves=stream_table(spark, feed, "stock_moves", 1),
+                           lateness="5 days")
+    _feed_folder(src, "stock_moves", 6, dst=feed, arrival="recorded_at")
+    got = streaming.stock_stream(spark, feed, work, moves=stream_table(spark, feed, "stock_moves", 1),
+                                 lateness="5 days")
+    assert rows_of_spark(got) == _expected_stock(src)
+
+
+def test_stock_stream_ignores_events_beyond_lateness(spark):
+    # A made-up feed of one product in two arrivals; the second brings a sale from ten
+    # days before the newest event seen, beyond the two-day bound, and one inside it.
+    import datetime as dt
+    utc = dt.timezone.utc
+    feed = tempfile.mkdtemp(prefix="run-feed-", dir="/tmp")
+    work = tempfile.mkdtemp(prefix="run-work-", dir="/tmp")
+    schema = pa.schema([("product_id", pa.int64()), ("ts", pa.timestamp("us", tz="UTC")), ("seq", pa.int64()),
+                        ("kind", pa.string()), ("quantity", pa.int64()), ("recorded_at", pa.timestamp("us", tz="UTC"))])
+
+    def at(day):
+        return dt.datetime(2024, 5, day, 12, tzinfo=utc)
+
+    first = [(1, at(1), 1, "sale", 2, at(1)), (1, at(20), 2, "sale", 3, at(20))]
+    second = [(1, at(10), 3, "sale", 50, at(21)), (1, at(19), 4, "void", 1, at(21))]
+    for i, rows in enumerate([first, second]):
+        pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, r)) for r in rows], schema),
+                       f"{feed}/stock_moves-{i:03d}.parquet")
+    shutil.copyfile(f"{data_root('sf0.001')}/products.parquet", f"{feed}/products.parquet")
+    opening = {r["id"]: r["current_stock"] for r in brute.table(feed, "products")}.get(1) or 0
+    got = streaming.stock_stream(spark, feed, work, moves=stream_table(spark, feed, "stock_moves", 1),
+                                 lateness="2 days")
+    assert [(r.product_id, r.stock) for r in got.collect()] == [(1, opening - 2 - 3 + 1)]

@@ -119,21 +119,30 @@ def daily_revenue_stream(spark: SparkSession, root: str, work: str | None = None
 # ---------------------------------------------------------------- live stock
 
 def stock_stream(spark: SparkSession, root: str, work: str | None = None,
-                 moves: DataFrame | None = None, threshold: int = 3) -> DataFrame:
+                 moves: DataFrame | None = None, threshold: int = 3,
+                 lateness: str | None = None) -> DataFrame:
     """Live stock per product from sales, voids and counts, with low-stock and reorder flags.
 
     Per-product state keeps the latest count and the changes after it, so late events
     of any age give the same balance as in-order arrival. Each micro-batch publishes
     the balances of the products it touched; the newest balance per product wins.
+
+    ``lateness`` (for example ``"5 days"``) bounds how late an event may arrive, by event
+    time behind the newest event seen: later events are ignored, and older changes are
+    folded into each product's base balance, so state stays within the bound even for a
+    product that is never counted. Without it the stream is exact for any lateness.
     """
     work = scratch_dir(spark, "stock", work)
     moves = moves if moves is not None else stream_table(spark, root, "stock_moves")
+    if lateness:
+        moves = moves.withWatermark("ts", lateness)
     products = read_table(spark, root, "products")
     opening = products.select(F.col("id").alias("_pk"), F.col("current_stock").alias("_stock"))
     events = (moves.join(opening, F.col("product_id") == F.col("_pk"), "left")
               .select("product_id", F.unix_micros("ts").alias("ts_us"), "seq", "kind", "quantity",
                       F.unix_micros("recorded_at").alias("recorded_us"),
-                      F.coalesce("_stock", F.lit(0)).cast("bigint").alias("opening")))
+                      F.coalesce("_stock", F.lit(0)).cast("bigint").alias("opening"),
+                      *(["ts"] if lateness else [])))
     balances = events.groupBy("product_id").applyInPandasWithState(
         stateful.live_stock, stateful.STOCK_OUT, stateful.STOCK_STATE, "append", GroupStateTimeout.NoTimeout)
     base = f"{work}/balances"
