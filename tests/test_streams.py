@@ -174,3 +174,48 @@ def test_stock_stream_ignores_events_beyond_lateness(spark):
     got = streaming.stock_stream(spark, feed, work, moves=stream_table(spark, feed, "stock_moves", 1),
                                  lateness="2 days")
     assert [(r.product_id, r.stock) for r in got.collect()] == [(1, opening - 2 - 3 + 1)]
+
+
+def test_daily_revenue_stream_with_void_bound(spark):
+    # Voids here come within hours of their sale and lines arrive in sale order, so a
+    # two-day bound purges state without changing any figure.
+    src = data_root("sf0.001")
+    work = tempfile.mkdtemp(prefix="run-work-", dir="/tmp")
+    feed = _feed_folder(src, "bill_lines", 3, upto=1, fed=("void_requests",))
+    _feed_folder(src, "void_requests", 2, dst=feed, fed=("bill_lines",))
+
+    def run():
+        return streaming.daily_revenue_stream(spark, feed, work,
+                                              lines=stream_table(spark, feed, "bill_lines", 1),
+                                              voids=stream_table(spark, feed, "void_requests", 1),
+                                              void_within="2 days")
+    run()
+    _feed_folder(src, "bill_lines", 3, dst=feed)
+    assert rows_of_spark(run()) == _expected_days(src)
+
+
+def test_daily_revenue_stream_void_bound_rules(spark):
+    # A made-up day of two sales: sale 1 is voided twice within the bound and withdrawn
+    # once; sale 2 is voided five days later, beyond the two-day bound, and stays.
+    import datetime as dt
+    from decimal import Decimal as D
+    from tillwise.sources.tables import SCHEMAS
+    utc = dt.timezone.utc
+    feed = tempfile.mkdtemp(prefix="run-feed-", dir="/tmp")
+    work = tempfile.mkdtemp(prefix="run-work-", dir="/tmp")
+
+    def put(name, rows, file_name=None):
+        table = spark.createDataFrame(rows, SCHEMAS[name]).toArrow()
+        pq.write_table(table, f"{feed}/{file_name or name}.parquet")
+
+    day = dt.datetime(2024, 6, 3, tzinfo=utc)
+    shutil.copyfile(f"{data_root('sf0.001')}/products.parquet", f"{feed}/products.parquet")
+    put("bills", [(1, day.replace(hour=10), "", D("100.00"), "Cash"), (2, day.replace(hour=11), "", D("50.00"), "Cash")])
+    put("bill_lines", [(1, 1, 1, 1, D("100.00")), (2, 1, 1, 1, D("50.00"))], "bill_lines-000")
+    put("void_requests", [(1, day.replace(hour=12)), (1, day.replace(hour=13)), (2, day + dt.timedelta(days=5))],
+        "void_requests-000")
+    cost = next(p["cost_price"] for p in brute.table(feed, "products") if p["id"] == 1)
+    got = streaming.daily_revenue_stream(spark, feed, work, lines=stream_table(spark, feed, "bill_lines", 1),
+                                         voids=stream_table(spark, feed, "void_requests", 1),
+                                         void_within="2 days")
+    assert [tuple(r) for r in got.collect()] == [(day.date(), D("50.00"), D("50.00") - cost, 1)]

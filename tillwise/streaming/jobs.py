@@ -66,7 +66,8 @@ def _day_figures(df: DataFrame) -> DataFrame:
 
 
 def daily_revenue_stream(spark: SparkSession, root: str, work: str | None = None,
-                         lines: DataFrame | None = None, voids: DataFrame | None = None) -> DataFrame:
+                         lines: DataFrame | None = None, voids: DataFrame | None = None,
+                         void_within: str | None = None) -> DataFrame:
     """Live revenue, profit and line count per sale day; voids withdraw their sale's lines.
 
     Two streaming queries, both evaluated in the JVM: one keeps the figures of every
@@ -74,18 +75,24 @@ def daily_revenue_stream(spark: SparkSession, root: str, work: str | None = None
     the distinct voided sale ids (stream-stream join, so a void withdraws lines that
     arrived before it and lines that arrive after it) and records the withdrawn
     figures per micro-batch. The live figures are the first minus the sum of the second.
+
+    Without a bound the join keeps every counted line, since a void of any age may come.
+    ``void_within`` (for example ``"2 days"``) bounds that: a void withdraws only sales
+    made at most that long before it, and lines and voids arrive at most that late by
+    event time. Both sides then carry watermarks and the join a time range, so Spark
+    purges join state and void ids once the watermark passes them.
     """
     work = scratch_dir(spark, "daily-revenue", work)
     lines = lines if lines is not None else stream_table(spark, root, "bill_lines")
     voids = voids if voids is not None else stream_table(spark, root, "void_requests")
     bills = read_table(spark, root, "bills").select(F.col("id").alias("sale_id"),
-                                                    utc_date("created_at").alias("sale_date"))
+                                                    utc_date("created_at").alias("sale_date"), "created_at")
     products = read_table(spark, root, "products").select(F.col("id").alias("_pk"), "cost_price")
     revenue = (F.col("quantity") * F.col("price_at_sale")).cast("decimal(38,2)")
     cost = F.when(F.col("_pk").isNull(), F.lit(0)).otherwise(F.col("cost_price"))
     counted = (lines.join(bills, "sale_id")
                .join(products, F.col("product_id") == F.col("_pk"), "left")
-               .select("sale_id", "sale_date", revenue.alias("revenue"),
+               .select("sale_id", "sale_date", "created_at", revenue.alias("revenue"),
                        (revenue - (F.col("quantity") * cost).cast("decimal(38,2)")).alias("profit")))
 
     def publish_totals(batch: DataFrame, batch_id: int) -> None:
@@ -93,12 +100,22 @@ def daily_revenue_stream(spark: SparkSession, root: str, work: str | None = None
 
     _drain(_day_figures(counted), publish_totals, f"{work}/counted-query", "complete")
 
-    voided = voids.select("sale_id").dropDuplicates(["sale_id"])
+    if void_within:
+        timed = counted.withWatermark("created_at", void_within)
+        voided = (voids.select(F.col("sale_id").alias("_vid"), "requested_at")
+                  .withWatermark("requested_at", void_within)
+                  .dropDuplicatesWithinWatermark(["_vid"]))
+        in_range = ((F.col("sale_id") == F.col("_vid")) & (F.col("requested_at") >= F.col("created_at"))
+                    & (F.col("requested_at") <= F.col("created_at") + F.expr(f"INTERVAL {void_within}")))
+        withdrawn = timed.join(voided, in_range).select("sale_date", "revenue", "profit")
+    else:
+        voided = voids.select("sale_id").dropDuplicates(["sale_id"])
+        withdrawn = counted.join(voided, "sale_id")
 
     def publish_withdrawn(batch: DataFrame, batch_id: int) -> None:
         write_version(_day_figures(batch), f"{work}/withdrawn", batch_id)
 
-    _drain(counted.join(voided, "sale_id"), publish_withdrawn, f"{work}/withdrawn-query")
+    _drain(withdrawn, publish_withdrawn, f"{work}/withdrawn-query")
 
     schema = "sale_date date, revenue decimal(38,2), profit decimal(38,2), profit_lines bigint, lines bigint"
     counted_days = read_versions(spark, f"{work}/counted", schema)
