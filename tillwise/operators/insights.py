@@ -365,3 +365,40 @@ def customer_recency(bills: DataFrame, as_of=None) -> DataFrame:
         "phone", "bills", "spent", "first_purchase_date", "last_purchase_date", "active_days",
         F.datediff(day, F.col("last_purchase_date")).alias("days_since_last"),
         F.when(F.col("active_days") > 1, span / (F.col("active_days") - 1)).alias("mean_gap_days"))
+
+
+def basket_stats(lines: DataFrame, bills: DataFrame) -> DataFrame:
+    """Per UTC month: bills, their value, and the mean value, lines and units per bill.
+
+    Lines are summed per sale id before meeting the bills (a bill without lines counts
+    with zero lines), so only one row per bill reaches the monthly grouping.
+    """
+    per_sale = lines.groupBy("sale_id").agg(F.count(F.lit(1)).alias("_lines"), F.sum("quantity").alias("_units"))
+    joined = (bills.select(F.col("id").alias("sale_id"), utc_month("created_at").alias("month"), "total_amount")
+              .join(per_sale, "sale_id", "left"))
+    monthly = joined.groupBy("month").agg(
+        F.count(F.lit(1)).alias("bills"), F.sum("total_amount").cast(AMOUNT).alias("amount"),
+        F.sum(F.coalesce("_lines", F.lit(0))).alias("_lines"), F.sum(F.coalesce("_units", F.lit(0))).alias("_units"))
+    return monthly.select(
+        "month", "bills", "amount",
+        (F.col("amount").cast("double") / F.col("bills")).alias("mean_bill_value"),
+        (F.col("_lines").cast("double") / F.col("bills")).alias("mean_lines"),
+        (F.col("_units").cast("double") / F.col("bills")).alias("mean_units"))
+
+
+def void_rate_by_product(lines: DataFrame, voids: DataFrame, products: DataFrame) -> DataFrame:
+    """Per product id: units on recorded sale lines, units on lines of voided sales, and
+    the share voided, to spot products that are often taken back.
+
+    A sale voided several times counts once. Lines are summed per product before the
+    catalog join; missing products show as Unknown.
+    """
+    voided = voids.select("sale_id").distinct().withColumn("_void", F.lit(True))
+    flagged = lines.select("sale_id", "product_id", "quantity").join(voided, "sale_id", "left")
+    per_id = flagged.groupBy("product_id").agg(
+        F.sum("quantity").alias("units"),
+        F.coalesce(F.sum(F.when(F.col("_void").isNotNull(), F.col("quantity"))), F.lit(0)).alias("voided_units"))
+    named = _with_product(per_id, products)
+    return named.select(
+        "product_id", "product_name", "units", "voided_units",
+        F.when(F.col("units") > 0, F.col("voided_units").cast("double") / F.col("units")).alias("void_rate"))

@@ -519,6 +519,40 @@ FROM per_day GROUP BY phone
 """
 
 
+def basket_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Bills, bill value and mean lines and units per bill, per month."""
+    t = _t(spark, root)
+    return insights.basket_stats(t("bill_lines"), t("bills"))
+
+
+BASKET_STATS_SQL = f"""
+SELECT {_MONTH} AS month, count(*) AS bills, CAST(sum(total_amount) AS DECIMAL(38,2)) AS amount,
+  CAST(sum(total_amount) AS DOUBLE) / count(*) AS mean_bill_value,
+  CAST(sum(coalesce(s.n, 0)) AS DOUBLE) / count(*) AS mean_lines,
+  CAST(sum(coalesce(s.units, 0)) AS DOUBLE) / count(*) AS mean_units
+FROM bills b LEFT JOIN (SELECT sale_id, count(*) AS n, sum(quantity) AS units FROM bill_lines GROUP BY sale_id) s
+  ON s.sale_id = b.id
+GROUP BY 1
+"""
+
+
+def void_rate_by_product(spark: SparkSession, root: str) -> DataFrame:
+    """Units sold and units on voided sales per product, with the share voided."""
+    t = _t(spark, root)
+    return insights.void_rate_by_product(t("bill_lines"), t("void_requests"), t("products"))
+
+
+VOID_RATE_BY_PRODUCT_SQL = """
+SELECT l.product_id, CASE WHEN p.id IS NULL THEN 'Unknown' ELSE p.name END AS product_name,
+  sum(l.quantity) AS units,
+  coalesce(sum(l.quantity) FILTER (WHERE l.sale_id IN (SELECT sale_id FROM void_requests)), 0) AS voided_units,
+  CASE WHEN sum(l.quantity) > 0 THEN CAST(coalesce(sum(l.quantity) FILTER (
+       WHERE l.sale_id IN (SELECT sale_id FROM void_requests)), 0) AS DOUBLE) / sum(l.quantity) END AS void_rate
+FROM bill_lines l LEFT JOIN products p ON p.id = l.product_id
+GROUP BY l.product_id, p.id, p.name
+"""
+
+
 # ---------------------------------------------------------------- sale headers
 
 def recent_sales(spark: SparkSession, root: str) -> DataFrame:
