@@ -243,9 +243,12 @@ def catalog_import_stream(spark: SparkSession, root: str, work: str | None = Non
         checks = imports.file_check(upload_headers(fresh))
         accepted = imports.import_rows(rows, checks)
         write_version(accepted, f"{work}/rows", batch_id)
-        earlier = before(read_versions(spark, f"{work}/rows"), batch_id)
-        offset = 0 if earlier is None else earlier.count()
         written = read_versions(spark, f"{work}/rows").filter(F.col("batch_id") == batch_id).drop("batch_id")
+        # New ids continue after the rows of earlier batches: their counts are kept as
+        # one-row versions, so the offset never rescans the imported rows.
+        write_version(written.agg(F.count(F.lit(1)).alias("n")), f"{work}/row_counts", batch_id)
+        earlier = before(read_versions(spark, f"{work}/row_counts", "n bigint"), batch_id)
+        offset = 0 if earlier is None else (earlier.agg(F.sum("n")).first()[0] or 0)
         write_version(imports.as_products(imports.with_new_ids(written, products, offset)),
                       f"{work}/products", batch_id)
         write_version(imports.rejected_files(checks), f"{work}/rejected_files", batch_id)
