@@ -85,7 +85,7 @@ def test_results_do_not_depend_on_partitioning(spark):
     from tillwise.plans import reports
     root = data_root("odd")
     jobs = [reports.allocate_stock, reports.list_products, reports.stock_ledger, reports.cart_totals,
-            reports.recent_sales]
+            reports.recent_sales, reports.stock_turnover, reports.customer_recency]
     before = spark.conf.get("spark.sql.shuffle.partitions")
     results = []
     try:
