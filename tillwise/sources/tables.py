@@ -7,7 +7,9 @@ job's output folder can be read back as the next job's input.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 MONEY = "decimal(18,2)"
 
@@ -46,6 +48,44 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
+# Sales tables and the column that holds the sale id, for removals written by void runs.
+SALE_KEYS = {"bills": "id", "bill_lines": "sale_id"}
+
+
+def _read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return None
+
+
+def read_with_changes(spark: SparkSession, root: str, name: str, changes: list[str]) -> DataFrame:
+    """A table as of ``root`` plus change folders written, in this order, by runs with
+    ``history=False``.
+
+    For each change folder in turn, its added rows (``<name>_added``) are appended and,
+    for the sales tables, the sales listed in its ``voided_sales`` are removed.
+    Products are written whole by every run, so the last change folder holding them wins.
+    """
+    if name == "products":
+        for change in reversed(changes):
+            whole = _read_if_present(spark, table_path(change, name), SCHEMAS[name])
+            if whole is not None:
+                return whole
+        return read_table(spark, root, name)
+    df = read_table(spark, root, name)
+    for change in changes:
+        added = _read_if_present(spark, table_path(change, f"{name}_added"), SCHEMAS[name])
+        if added is not None:
+            df = df.unionByName(added)
+        if name not in SALE_KEYS:
+            continue
+        removed = _read_if_present(spark, table_path(change, "voided_sales"), "sale_id bigint")
+        if removed is not None:
+            df = df.join(removed.select(F.col("sale_id").alias(SALE_KEYS[name])), SALE_KEYS[name], "left_anti")
+    return df
+
+
 def stream_table(spark: SparkSession, root: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read one table as a file stream: every Parquet file named like it under ``root``.
