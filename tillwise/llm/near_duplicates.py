@@ -6,14 +6,16 @@ band are candidates. The same MinHash values are folded into an odd sketch, a bi
 which each value flips one bit: the number of bits in which two sketches differ estimates
 high similarities closely, so most false candidates go before their full sets are compared.
 
-Within a band bucket every document is first compared with the bucket's smallest. Connected
-components of these links follow, and then only pairs of a bucket that are still in different
-components are compared. A large group of near copies so costs about one comparison per
-document and bucket instead of one per pair, and no candidate pair is left out.
+In each band bucket one document leads and the others look at it; each is then compared in full
+with the most similar of its leaders. Confirmed links join components. This goes on with other
+leaders until few new links turn up, and then all pairs of a bucket that are still in different
+components are compared. A large group of near copies so costs a few comparisons per document
+instead of one per pair, and no candidate pair is left out.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 from functools import reduce
 from operator import add
@@ -31,9 +33,12 @@ SIMILARITY = 0.75
 #: 40 bands of 5 values miss a pair at similarity 0.75 with a chance of 2 in 100,000.
 BANDS, BAND_VALUES = 40, 5
 SKETCH_WORDS = 8  # of 64 bits
-#: Candidates whose estimate is this far below the threshold (over four standard errors) go.
-SKETCH_MARGIN = 0.18
-BROADCAST_IDS = 4_000_000
+#: Sketches of similar sets differ in few bits: the estimate is 1 + bits / (4 * values) * ln(1 - 2 * differing / bits).
+#: Candidates whose estimate is 0.18 below the threshold, over four standard errors, are left out.
+SKETCH_BITS = 64 * SKETCH_WORDS
+MOST_DIFFERING = int(SKETCH_BITS / 2 * (1 - np.exp(-(1 - SIMILARITY + 0.18) * 4 * BANDS * BAND_VALUES / SKETCH_BITS)))
+#: Most document ids, and most shingles of compared sets, that are broadcast; 8 bytes each.
+BROADCAST_IDS = BROADCAST_SHINGLES = 4_000_000
 
 
 def shingle_sets(texts: list[str], words: int = WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -98,17 +103,28 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["doc_id", "shingles"])
 
 
-def _may_match(a: str, b: str) -> Column:
-    """Whether two odd sketches leave room for the wanted similarity."""
-    bits, samples = 64 * SKETCH_WORDS, BANDS * BAND_VALUES
-    differ = reduce(add, (F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(SKETCH_WORDS)))
-    # Estimate: 1 + bits / (4 * samples) * ln(1 - 2 * differ / bits), solved for the bits that differ.
-    most = bits / 2 * (1 - np.exp(-(1 - SIMILARITY + SKETCH_MARGIN) * 4 * samples / bits))
-    return differ <= F.lit(int(most))
+def _differing(a: str, b: str) -> Column:
+    """Number of bits in which two odd sketches differ."""
+    return reduce(add, (F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(SKETCH_WORDS)))
+
+
+def _undecided(members: DataFrame, found: DataFrame) -> DataFrame:
+    """``members`` of buckets that hold several components, with their component."""
+    labelled = (members.join(found, F.col("doc_id") == F.col("node"), "left")
+                .select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("component")))
+    mixed = (labelled.groupBy("bucket").agg(F.min("component").alias("_a"), F.max("component").alias("_b"))
+             .where("_a <> _b").select("bucket"))
+    return labelled.join(mixed, "bucket")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs (``a``, ``b``) whose full sets reach the similarity."""
+    """Pairs (``a``, ``b``) whose full sets reach the similarity.
+
+    Sets of few shingles in all are sent to the executors, so that pairs of a dense group don't
+    copy them; otherwise both sides are joined by shuffling.
+    """
+    if (sets.agg(F.sum(F.size("shingles"))).first()[0] or 0) <= BROADCAST_SHINGLES:
+        sets = F.broadcast(sets)
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y"))
     common = F.size(F.array_intersect("x", "y"))
@@ -141,33 +157,45 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
     buckets = single.select("doc_id", F.posexplode("bands").alias("_band", "_value")).select(
         "doc_id", F.xxhash64("_band", "_value").alias("bucket"))
-    shared = (buckets.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("_last"))
-              .where("leader <> _last").drop("_last"))
-    members = buckets.join(shared, "bucket").checkpoint(eager=True)
-    sketches = single.select("doc_id", "sketch").join(members.select("doc_id").distinct(), "doc_id", "left_semi")
-    sketches = sketches.dropDuplicates(["doc_id"]).checkpoint(eager=True)
+    shared = (buckets.groupBy("bucket").agg(F.min("doc_id").alias("_first"), F.max("doc_id").alias("_last"))
+              .where("_first <> _last").select("bucket"))
+    members = buckets.join(shared, "bucket").select("bucket", "doc_id").checkpoint(eager=True)
+    sketches = (single.select("doc_id", "sketch").join(members.select("doc_id").distinct(), "doc_id", "left_semi")
+                .dropDuplicates(["doc_id"]).checkpoint(eager=True))
     a = sketches.select(F.col("doc_id").alias("a"), F.col("sketch").alias("p"))
     b = sketches.select(F.col("doc_id").alias("b"), F.col("sketch").alias("q"))
 
-    near = (members.where("leader <> doc_id").select(F.col("leader").alias("a"), F.col("doc_id").alias("b")).distinct()
-            .join(b, "b").join(a, "a").where(_may_match("p", "q")).select("a", "b").checkpoint(eager=True))
-    stars = _confirmed(near, _full_sets(texts, near)).checkpoint(eager=True)
-
-    # What the leaders did not connect: pairs of a bucket whose components differ.
-    found = components(stars)
-    labelled = (members.select("bucket", "doc_id").join(found, F.col("doc_id") == F.col("node"), "left")
-                .select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("component")))
-    mixed = (labelled.groupBy("bucket").agg(F.min("component").alias("_a"), F.max("component").alias("_b"))
-             .where("_a <> _b").select("bucket"))
-    open_ = labelled.join(mixed, "bucket").join(sketches, "doc_id").checkpoint(eager=True)
+    links = tried = members.sparkSession.createDataFrame([], "a long, b long")
+    labelled, found = members.withColumn("component", F.col("doc_id")), None
+    for turn in itertools.count():
+        # In every bucket one document, another each time, meets those of other components. Of
+        # the leaders it meets so, each document is compared with the one most like it.
+        leaders = labelled.groupBy("bucket").agg(F.min(F.struct(
+            F.xxhash64("doc_id", F.lit(turn)), "doc_id", "component")).alias("leader"))
+        pairs = (labelled.join(leaders, "bucket").where("component <> leader.component")
+                 .select(F.least("doc_id", "leader.doc_id").alias("a"), F.greatest("doc_id", "leader.doc_id").alias("b"),
+                         "doc_id").distinct().join(tried, ["a", "b"], "left_anti")
+                 .join(b, "b").join(a, "a").withColumn("differ", _differing("p", "q")).where(F.col("differ") <= MOST_DIFFERING)
+                 .groupBy("doc_id").agg(F.min(F.struct("differ", "a", "b")).alias("best"))
+                 .select("best.a", "best.b").distinct().checkpoint(eager=True))
+        confirmed = _confirmed(pairs, _full_sets(texts, pairs)).checkpoint(eager=True)
+        links, tried = links.union(confirmed), tried.union(pairs)
+        found = components(links).checkpoint(eager=True)
+        labelled = _undecided(members, found).checkpoint(eager=True)
+        if confirmed.count() * 10 <= pairs.count():
+            break
+
+    # All candidates that are still in different components, so that none is left out.
+    open_ = labelled.join(sketches, "doc_id")
     left = open_.select("bucket", F.col("doc_id").alias("a"), F.col("component").alias("_a"), F.col("sketch").alias("p"))
     right = open_.select("bucket", F.col("doc_id").alias("b"), F.col("component").alias("_b"), F.col("sketch").alias("q"))
-    rest = (left.join(right, (left["bucket"] == right["bucket"]) & (F.col("_a") < F.col("_b")) & _may_match("p", "q"))
+    rest = (left.join(right, (left["bucket"] == right["bucket"]) & (F.col("_a") < F.col("_b"))
+                      & (_differing("p", "q") <= MOST_DIFFERING))
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-            .join(near, ["a", "b"], "left_anti").checkpoint(eager=True))
+            .join(tried, ["a", "b"], "left_anti").checkpoint(eager=True))
     bridges = _confirmed(rest, _full_sets(texts, rest)).checkpoint(eager=True)
 
-    final = found if bridges.isEmpty() else components(stars.union(bridges))
+    final = found if bridges.isEmpty() else components(links.union(bridges))
     return (placed.join(final, F.col("first") == F.col("node"), "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "first").alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
