@@ -136,86 +136,45 @@ def test_catalog_import_stream_imports_each_path_once(spark):
     assert ids == got.count()
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_stock_stream_with_lateness_bound(spark, folder):
-    # Fed in arrival order, events here come at most four days behind the newest one, so
-    # a five-day bound drops nothing and the folded state must give the exact balances.
-    src = data_root(folder)
-    work = tempfile.mkdtemp(prefix="run-work-", dir="/tmp")
-    feed = _feed_folder(src, "stock_moves", 6, upto=3, arrival="recorded_at")
-    streaming.stock_stream(spark, feed, work, moves=stream_table(spark, feed, "stock_moves", 1),
-                           lateness="5 days")
-    _feed_folder(src, "stock_moves", 6, dst=feed, arrival="recorded_at")
-    got = streaming.stock_stream(spark, feed, work, moves=stream_table(spark, feed, "stock_moves", 1),
-                                 lateness="5 days")
-    assert rows_of_spark(got) == _expected_stock(src)
+def _part_folders(src: str, feed: str, parts: int, upto: int, dst: str | None = None) -> str:
+    """All tables as files, but ``feed`` as a folder of part files."""
+    dst = dst or tempfile.mkdtemp(prefix="run-feed-", dir="/tmp")
+    for name in STATIC:
+        if name != feed and not os.path.exists(f"{dst}/{name}.parquet"):
+            shutil.copyfile(f"{src}/{name}.parquet", f"{dst}/{name}.parquet")
+    os.makedirs(f"{dst}/{feed}.parquet", exist_ok=True)
+    rows = pq.read_table(f"{src}/{feed}.parquet")
+    step = -(-rows.num_rows // parts)
+    for i in range(upto):
+        if not os.path.exists(f"{dst}/{feed}.parquet/part-{i:05d}.parquet"):
+            pq.write_table(rows.slice(i * step, step), f"{dst}/{feed}.parquet/part-{i:05d}.parquet")
+    return dst
 
 
-def test_stock_stream_ignores_events_beyond_lateness(spark):
-    # A made-up feed of one product in two arrivals; the second brings a sale from ten
-    # days before the newest event seen, beyond the two-day bound, and one inside it.
-    import datetime as dt
-    utc = dt.timezone.utc
-    feed = tempfile.mkdtemp(prefix="run-feed-", dir="/tmp")
-    work = tempfile.mkdtemp(prefix="run-work-", dir="/tmp")
-    schema = pa.schema([("product_id", pa.int64()), ("ts", pa.timestamp("us", tz="UTC")), ("seq", pa.int64()),
-                        ("kind", pa.string()), ("quantity", pa.int64()), ("recorded_at", pa.timestamp("us", tz="UTC"))])
-
-    def at(day):
-        return dt.datetime(2024, 5, day, 12, tzinfo=utc)
-
-    first = [(1, at(1), 1, "sale", 2, at(1)), (1, at(20), 2, "sale", 3, at(20))]
-    second = [(1, at(10), 3, "sale", 50, at(21)), (1, at(19), 4, "void", 1, at(21))]
-    for i, rows in enumerate([first, second]):
-        pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, r)) for r in rows], schema),
-                       f"{feed}/stock_moves-{i:03d}.parquet")
-    shutil.copyfile(f"{data_root('sf0.001')}/products.parquet", f"{feed}/products.parquet")
-    opening = {r["id"]: r["current_stock"] for r in brute.table(feed, "products")}.get(1) or 0
-    got = streaming.stock_stream(spark, feed, work, moves=stream_table(spark, feed, "stock_moves", 1),
-                                 lateness="2 days")
-    assert [(r.product_id, r.stock) for r in got.collect()] == [(1, opening - 2 - 3 + 1)]
-
-
-def test_daily_revenue_stream_with_void_bound(spark):
-    # Voids here come within hours of their sale and lines arrive in sale order, so a
-    # two-day bound purges state without changing any figure.
+@pytest.mark.parametrize("job, feed, batch", [
+    (streaming.stock_stream, "stock_moves", None),
+    (streaming.daily_revenue_stream, "bill_lines", None),
+    (streaming.top_products_stream, "bill_lines", reports.top_products),
+    (streaming.checkout_stream, "checkouts", lambda s, r: runs.checkout_run(s, r, write=False)),
+    (streaming.catalog_import_stream, "upload_files", runs.catalog_import)])
+def test_streams_read_folders_of_part_files(spark, job, feed, batch):
     src = data_root("sf0.001")
     work = tempfile.mkdtemp(prefix="run-work-", dir="/tmp")
-    feed = _feed_folder(src, "bill_lines", 3, upto=1, fed=("void_requests",))
-    _feed_folder(src, "void_requests", 2, dst=feed, fed=("bill_lines",))
-
-    def run():
-        return streaming.daily_revenue_stream(spark, feed, work,
-                                              lines=stream_table(spark, feed, "bill_lines", 1),
-                                              voids=stream_table(spark, feed, "void_requests", 1),
-                                              void_within="2 days")
-    run()
-    _feed_folder(src, "bill_lines", 3, dst=feed)
-    assert rows_of_spark(run()) == _expected_days(src)
-
-
-def test_daily_revenue_stream_void_bound_rules(spark):
-    # A made-up day of two sales: sale 1 is voided twice within the bound and withdrawn
-    # once; sale 2 is voided five days later, beyond the two-day bound, and stays.
-    import datetime as dt
-    from decimal import Decimal as D
-    from tillwise.sources.tables import SCHEMAS
-    utc = dt.timezone.utc
-    feed = tempfile.mkdtemp(prefix="run-feed-", dir="/tmp")
-    work = tempfile.mkdtemp(prefix="run-work-", dir="/tmp")
-
-    def put(name, rows, file_name=None):
-        table = spark.createDataFrame(rows, SCHEMAS[name]).toArrow()
-        pq.write_table(table, f"{feed}/{file_name or name}.parquet")
-
-    day = dt.datetime(2024, 6, 3, tzinfo=utc)
-    shutil.copyfile(f"{data_root('sf0.001')}/products.parquet", f"{feed}/products.parquet")
-    put("bills", [(1, day.replace(hour=10), "", D("100.00"), "Cash"), (2, day.replace(hour=11), "", D("50.00"), "Cash")])
-    put("bill_lines", [(1, 1, 1, 1, D("100.00")), (2, 1, 1, 1, D("50.00"))], "bill_lines-000")
-    put("void_requests", [(1, day.replace(hour=12)), (1, day.replace(hour=13)), (2, day + dt.timedelta(days=5))],
-        "void_requests-000")
-    cost = next(p["cost_price"] for p in brute.table(feed, "products") if p["id"] == 1)
-    got = streaming.daily_revenue_stream(spark, feed, work, lines=stream_table(spark, feed, "bill_lines", 1),
-                                         voids=stream_table(spark, feed, "void_requests", 1),
-                                         void_within="2 days")
-    assert [tuple(r) for r in got.collect()] == [(day.date(), D("50.00"), D("50.00") - cost, 1)]
+    root = _part_folders(src, feed, 2, 1)
+    job(spark, root, work)
+    _part_folders(src, feed, 2, 2, root)
+    got = rows_of_spark(job(spark, root, work))
+    if batch is None:
+        expected = _expected_stock(src) if feed == "stock_moves" else _expected_days(src)
+    else:
+        expected = rows_of_spark(batch(spark, src))
+    assert_same(got, expected, job.__name__)
+
+
+def test_added_rows_are_not_part_of_a_feed(spark, scratch):
+    for name in ("bill_lines", "bill_lines_added"):
+        shutil.copyfile(f"{data_root('sf0.001')}/bill_lines.parquet", f"{scratch}/{name}.parquet")
+    query = (stream_table(spark, scratch, "bill_lines").writeStream.format("memory").queryName("feed_rows")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    assert spark.table("feed_rows").count() == len(brute.table(data_root("sf0.001"), "bill_lines"))

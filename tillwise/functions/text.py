@@ -22,10 +22,11 @@ def wall_clock(ts, tz: str = "UTC") -> Column:
     """
     spark = SparkSession.getActiveSession()
     session_tz = spark.conf.get("spark.sql.session.timeZone") if spark else "UTC"
-    local = _col(ts).cast("timestamp_ntz")
-    if session_tz == tz:
-        return local
-    return F.convert_timezone(F.lit(session_tz), F.lit(tz), local)
+    if session_tz == tz == "UTC":
+        return _col(ts).cast("timestamp_ntz")
+    # From the instant itself: local time is ambiguous in the hour that a clock change repeats.
+    utc = F.timestamp_add("MICROSECOND", F.unix_micros(_col(ts)), F.lit("1970-01-01").cast("timestamp_ntz"))
+    return utc if tz == "UTC" else F.convert_timezone(F.lit("UTC"), F.lit(tz), utc)
 
 
 def utc_date(ts, tz: str = "UTC") -> Column:

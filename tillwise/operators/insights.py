@@ -21,18 +21,9 @@ def _zero() -> Column:
     return F.lit(0).cast(AMOUNT)
 
 
-def _revenue_cents() -> Column:
-    """A line's revenue in whole cents as a long: summed far faster than 38-digit decimals.
-
-    Exact for money with two decimals; with ANSI arithmetic an overflow fails loudly.
-    """
-    return F.col("quantity") * (F.col("price_at_sale") * 100).cast("bigint")
-
-
-def from_cents(cents) -> Column:
-    """Cents (long) back to an exact ``decimal(38,2)`` amount."""
-    c = F.col(cents) if isinstance(cents, str) else cents
-    return (c.cast("decimal(38,0)") / 100).cast(AMOUNT)
+def _revenue() -> Column:
+    """A line's revenue."""
+    return (F.col("quantity") * F.col("price_at_sale")).cast(AMOUNT)
 
 
 def per_product(lines: DataFrame) -> DataFrame:
@@ -40,7 +31,7 @@ def per_product(lines: DataFrame) -> DataFrame:
     return lines.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum("quantity").alias("units"),
-        from_cents(F.sum(_revenue_cents())).alias("revenue"))
+        F.sum(_revenue()).cast(AMOUNT).alias("revenue"))
 
 
 def _with_product(per_id: DataFrame, products: DataFrame) -> DataFrame:
@@ -132,11 +123,11 @@ def revenue_today(lines: DataFrame, bills: DataFrame, as_of=None) -> DataFrame:
         two_days = bills.filter((F.col("created_at") >= F.lit(lo)) & (F.col("created_at") < F.lit(hi)))
     two_days = (two_days.select(F.col("id").alias("sale_id"), sale_day)
                 .filter(F.col("sale_date").between(F.date_sub(day, 1), day)))
-    cents = _revenue_cents()
+    revenue = _revenue()
     joined = lines.select("sale_id", "quantity", "price_at_sale").join(two_days, "sale_id")
     sums = joined.agg(
-        F.coalesce(from_cents(F.sum(F.when(F.col("sale_date") == day, cents))), _zero()).alias("today"),
-        F.coalesce(from_cents(F.sum(F.when(F.col("sale_date") == F.date_sub(day, 1), cents))), _zero())
+        F.coalesce(F.sum(F.when(F.col("sale_date") == day, revenue)).cast(AMOUNT), _zero()).alias("today"),
+        F.coalesce(F.sum(F.when(F.col("sale_date") == F.date_sub(day, 1), revenue)).cast(AMOUNT), _zero())
         .alias("yesterday"))
     return sums.select(day.alias("as_of"), "today", "yesterday",
                        (F.col("today") - F.col("yesterday")).cast(AMOUNT).alias("delta"))
@@ -144,7 +135,7 @@ def revenue_today(lines: DataFrame, bills: DataFrame, as_of=None) -> DataFrame:
 
 def revenue_per_day(lines: DataFrame, bills: DataFrame) -> DataFrame:
     """Revenue per UTC sale day; lines are summed per sale before meeting the bills."""
-    per_sale = lines.groupBy("sale_id").agg(from_cents(F.sum(_revenue_cents())).alias("revenue"))
+    per_sale = lines.groupBy("sale_id").agg(F.sum(_revenue()).cast(AMOUNT).alias("revenue"))
     sale_day = bills.select(F.col("id").alias("sale_id"), utc_date("created_at").alias("sale_date"))
     return (per_sale.join(sale_day, "sale_id").groupBy("sale_date")
             .agg(F.sum("revenue").cast(AMOUNT).alias("revenue")))
@@ -205,15 +196,15 @@ def category_monthly_sales(lines: DataFrame, bills: DataFrame, products: DataFra
     joined = _lines_with_month(lines, bills).join(product, F.col("product_id") == F.col("_pk"), "left")
     missing = F.col("_pk").isNull()
     category = F.when(missing, F.lit("Unknown")).otherwise(F.col("category"))
-    cost_cents = F.when(missing, F.lit(0)).otherwise((F.col("cost_price") * 100).cast("bigint"))
-    revenue = _revenue_cents()
+    cost = (F.col("quantity") * F.when(missing, F.lit(0)).otherwise(F.col("cost_price"))).cast(AMOUNT)
+    revenue = _revenue()
     per_bill = (joined.select(category.alias("category"), "month", "sale_id", "quantity",
-                              revenue.alias("_rev"), (revenue - F.col("quantity") * cost_cents).alias("_profit"))
+                              revenue.alias("_rev"), (revenue - cost).alias("_profit"))
                 .groupBy("category", "month", "sale_id")
                 .agg(F.sum("quantity").alias("units"), F.sum("_rev").alias("_rev"), F.sum("_profit").alias("_profit")))
     return per_bill.groupBy("category", "month").agg(
-        F.sum("units").alias("units"), from_cents(F.sum("_rev")).alias("revenue"),
-        from_cents(F.sum("_profit")).alias("profit"), F.count(F.lit(1)).alias("bills"))
+        F.sum("units").alias("units"), F.sum("_rev").cast(AMOUNT).alias("revenue"),
+        F.sum("_profit").cast(AMOUNT).alias("profit"), F.count(F.lit(1)).alias("bills"))
 
 
 def top_products_monthly(lines: DataFrame, bills: DataFrame, products: DataFrame, k: int = 8) -> DataFrame:
@@ -274,7 +265,7 @@ def approx_bill_value_quantiles(bills: DataFrame, accuracy: int = 10000) -> Data
 
 def bill_reconciliation(bills: DataFrame, lines: DataFrame) -> DataFrame:
     """Bills whose stored total differs from the sum of their lines."""
-    per_sale = lines.groupBy("sale_id").agg(from_cents(F.sum(_revenue_cents())).alias("_sum"),
+    per_sale = lines.groupBy("sale_id").agg(F.sum(_revenue()).cast(AMOUNT).alias("_sum"),
                                             F.count(F.lit(1)).alias("_n"))
     joined = bills.select("id", "total_amount").join(
         per_sale, F.col("id") == F.col("sale_id"), "left")

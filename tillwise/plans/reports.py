@@ -758,10 +758,11 @@ def invoice_documents(spark: SparkSession, root: str, default_shop: str = "My Sh
     return invoices.invoice_documents(t("bills"), t("bill_lines"), t("products"), t("shop_profile"), default_shop)
 
 
-def receipt_link_run(spark: SparkSession, root: str, default_shop: str = "My Shop") -> DataFrame:
-    """A chat receipt link for every bill with a phone."""
+def receipt_link_run(spark: SparkSession, root: str, default_shop: str = "My Shop",
+                     overrides: DataFrame | None = None) -> DataFrame:
+    """A chat receipt link for every bill with a phone; ``overrides`` has phones typed at the till."""
     t = _t(spark, root)
-    return invoices.receipt_links(t("bills"), t("shop_profile"), default_shop)
+    return invoices.receipt_links(t("bills"), t("shop_profile"), default_shop, overrides=overrides)
 
 
 # ---------------------------------------------------------------- uploads
@@ -773,13 +774,13 @@ def import_file_check(spark: SparkSession, root: str) -> DataFrame:
 
 def import_csv_rows(spark: SparkSession, root: str) -> DataFrame:
     """Raw rows of every uploaded CSV file."""
-    rows = upload_rows(_t(spark, root)("upload_files"))
+    rows = upload_rows(_t(spark, root)("upload_files").where("lower(path) like '%.csv'"))
     return rows.filter(rows.format == "csv").select("path", "source_row", "cells")
 
 
 def import_xlsx_rows(spark: SparkSession, root: str) -> DataFrame:
     """Raw rows of every uploaded workbook's first sheet."""
-    rows = upload_rows(_t(spark, root)("upload_files"))
+    rows = upload_rows(_t(spark, root)("upload_files").where("lower(path) like '%.xlsx'"))
     return rows.filter(rows.format == "xlsx").select("path", "source_row", "cells")
 
 

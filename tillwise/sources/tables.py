@@ -55,7 +55,9 @@ SALE_KEYS = {"bills": "id", "bill_lines": "sale_id"}
 def _read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -88,15 +90,15 @@ def read_with_changes(spark: SparkSession, root: str, name: str, changes: list[s
 
 def stream_table(spark: SparkSession, root: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read one table as a file stream: every Parquet file named like it under ``root``.
+    """Read one table as a file stream: ``<name>.parquet`` and ``<name>-*.parquet`` under ``root``.
 
-    New part files dropped into the folder later are picked up as new micro-batches.
+    Each may be a file or a folder of part files. Files that appear there later are picked up
+    as new micro-batches.
     """
-    reader = (spark.readStream.schema(SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}*.parquet"))
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(root)
+    return reader.parquet(f"{root.rstrip('/')}/{name}[.-]*parquet")
 
 
 def write_table(df: DataFrame, root: str, name: str, mode: str = "overwrite") -> str:

@@ -13,6 +13,7 @@ import csv
 import io
 import re
 import zipfile
+import zlib
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -51,6 +52,7 @@ def decode_csv(content: bytes) -> tuple[str, list[list[str]]]:
     except UnicodeDecodeError:
         text = content.decode("latin-1")
         encoding = "latin-1"
+    csv.field_size_limit(2**31 - 1)
     records = [rec for rec in csv.reader(io.StringIO(text, newline="")) if rec]
     return encoding, records
 
@@ -112,7 +114,11 @@ def decode_upload(path: str, content: bytes):
         header = [clean_header(h) for h in records[0]]
         return fmt, encoding, header, list(enumerate(records[1:], start=1))
     if fmt == "xlsx":
-        rows = decode_xlsx(content)
+        try:
+            rows = decode_xlsx(content)
+        except (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, KeyError, StopIteration, AttributeError,
+                IndexError, ValueError, TypeError):  # a damaged workbook has no columns, so the file check rejects it
+            rows = []
         if not rows:
             return fmt, None, [], []
         header_row, header_cells = rows[0]

@@ -66,8 +66,7 @@ def _day_figures(df: DataFrame) -> DataFrame:
 
 
 def daily_revenue_stream(spark: SparkSession, root: str, work: str | None = None,
-                         lines: DataFrame | None = None, voids: DataFrame | None = None,
-                         void_within: str | None = None) -> DataFrame:
+                         lines: DataFrame | None = None, voids: DataFrame | None = None) -> DataFrame:
     """Live revenue, profit and line count per sale day; voids withdraw their sale's lines.
 
     Two streaming queries, both evaluated in the JVM: one keeps the figures of every
@@ -76,23 +75,19 @@ def daily_revenue_stream(spark: SparkSession, root: str, work: str | None = None
     arrived before it and lines that arrive after it) and records the withdrawn
     figures per micro-batch. The live figures are the first minus the sum of the second.
 
-    Without a bound the join keeps every counted line, since a void of any age may come.
-    ``void_within`` (for example ``"2 days"``) bounds that: a void withdraws only sales
-    made at most that long before it, and lines and voids arrive at most that late by
-    event time. Both sides then carry watermarks and the join a time range, so Spark
-    purges join state and void ids once the watermark passes them.
+    A void of any age counts, so the join keeps every counted line.
     """
     work = scratch_dir(spark, "daily-revenue", work)
     lines = lines if lines is not None else stream_table(spark, root, "bill_lines")
     voids = voids if voids is not None else stream_table(spark, root, "void_requests")
     bills = read_table(spark, root, "bills").select(F.col("id").alias("sale_id"),
-                                                    utc_date("created_at").alias("sale_date"), "created_at")
+                                                    utc_date("created_at").alias("sale_date"))
     products = read_table(spark, root, "products").select(F.col("id").alias("_pk"), "cost_price")
     revenue = (F.col("quantity") * F.col("price_at_sale")).cast("decimal(38,2)")
     cost = F.when(F.col("_pk").isNull(), F.lit(0)).otherwise(F.col("cost_price"))
     counted = (lines.join(bills, "sale_id")
                .join(products, F.col("product_id") == F.col("_pk"), "left")
-               .select("sale_id", "sale_date", "created_at", revenue.alias("revenue"),
+               .select("sale_id", "sale_date", revenue.alias("revenue"),
                        (revenue - (F.col("quantity") * cost).cast("decimal(38,2)")).alias("profit")))
 
     def publish_totals(batch: DataFrame, batch_id: int) -> None:
@@ -100,17 +95,7 @@ def daily_revenue_stream(spark: SparkSession, root: str, work: str | None = None
 
     _drain(_day_figures(counted), publish_totals, f"{work}/counted-query", "complete")
 
-    if void_within:
-        timed = counted.withWatermark("created_at", void_within)
-        voided = (voids.select(F.col("sale_id").alias("_vid"), "requested_at")
-                  .withWatermark("requested_at", void_within)
-                  .dropDuplicatesWithinWatermark(["_vid"]))
-        in_range = ((F.col("sale_id") == F.col("_vid")) & (F.col("requested_at") >= F.col("created_at"))
-                    & (F.col("requested_at") <= F.col("created_at") + F.expr(f"INTERVAL {void_within}")))
-        withdrawn = timed.join(voided, in_range).select("sale_date", "revenue", "profit")
-    else:
-        voided = voids.select("sale_id").dropDuplicates(["sale_id"])
-        withdrawn = counted.join(voided, "sale_id")
+    withdrawn = counted.join(voids.select("sale_id").dropDuplicates(["sale_id"]), "sale_id")
 
     def publish_withdrawn(batch: DataFrame, batch_id: int) -> None:
         write_version(_day_figures(batch), f"{work}/withdrawn", batch_id)
@@ -136,30 +121,21 @@ def daily_revenue_stream(spark: SparkSession, root: str, work: str | None = None
 # ---------------------------------------------------------------- live stock
 
 def stock_stream(spark: SparkSession, root: str, work: str | None = None,
-                 moves: DataFrame | None = None, threshold: int = 3,
-                 lateness: str | None = None) -> DataFrame:
+                 moves: DataFrame | None = None, threshold: int = 3) -> DataFrame:
     """Live stock per product from sales, voids and counts, with low-stock and reorder flags.
 
     Per-product state keeps the latest count and the changes after it, so late events
     of any age give the same balance as in-order arrival. Each micro-batch publishes
     the balances of the products it touched; the newest balance per product wins.
-
-    ``lateness`` (for example ``"5 days"``) bounds how late an event may arrive, by event
-    time behind the newest event seen: later events are ignored, and older changes are
-    folded into each product's base balance, so state stays within the bound even for a
-    product that is never counted. Without it the stream is exact for any lateness.
     """
     work = scratch_dir(spark, "stock", work)
     moves = moves if moves is not None else stream_table(spark, root, "stock_moves")
-    if lateness:
-        moves = moves.withWatermark("ts", lateness)
     products = read_table(spark, root, "products")
     opening = products.select(F.col("id").alias("_pk"), F.col("current_stock").alias("_stock"))
     events = (moves.join(opening, F.col("product_id") == F.col("_pk"), "left")
               .select("product_id", F.unix_micros("ts").alias("ts_us"), "seq", "kind", "quantity",
                       F.unix_micros("recorded_at").alias("recorded_us"),
-                      F.coalesce("_stock", F.lit(0)).cast("bigint").alias("opening"),
-                      *(["ts"] if lateness else [])))
+                      F.coalesce("_stock", F.lit(0)).cast("bigint").alias("opening")))
     balances = events.groupBy("product_id").applyInPandasWithState(
         stateful.live_stock, stateful.STOCK_OUT, stateful.STOCK_STATE, "append", GroupStateTimeout.NoTimeout)
     base = f"{work}/balances"

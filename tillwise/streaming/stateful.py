@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.errors import PySparkRuntimeError
 
 # ---------------------------------------------------------------- live stock
 
@@ -25,27 +24,13 @@ def _pack(pending):
     return np.array([(t, s, d) for s, (t, d) in pending.items()], dtype=np.int64).tobytes()
 
 
-def _watermark_us(state):
-    """The event-time watermark in microseconds, or None when the stream has none."""
-    try:
-        return state.getCurrentWatermarkMs() * 1000
-    except PySparkRuntimeError:
-        return None
-
-
 def live_stock(key, batches, state):
     """Balance of one product under sales, voids and counts, exact for late events.
 
     State holds the latest count (by event time, then seq) and the deduplicated
     changes after it; changes older than the latest count can no longer matter.
     Copies of one event (same seq) count once: the first recorded wins.
-
-    When the stream carries an event-time watermark, events older than it are ignored
-    as too late, and changes older than it are folded into the base balance (no later
-    count or copy can precede them any more), so state holds only the changes inside
-    the lateness bound.
     """
-    settled = _watermark_us(state)
     if state.exists:
         opening, has_set, set_ts, set_seq, set_qty, blob = state.get
         pending = _unpack(blob)
@@ -57,8 +42,6 @@ def live_stock(key, batches, state):
         opening = int(events["opening"].iloc[0])
     for ts, seq, kind, qty in zip(events["ts_us"].tolist(), events["seq"].tolist(),
                                   events["kind"].tolist(), events["quantity"].tolist()):
-        if settled is not None and ts < settled:
-            continue
         if kind == "set":
             if has_set and seq == set_seq:
                 continue
@@ -70,13 +53,6 @@ def live_stock(key, batches, state):
                 continue
             delta = -qty if kind == "sale" else qty
             pending.setdefault(seq, (ts, delta))
-    if settled:
-        folded = sum(d for t, d in pending.values() if t < settled)
-        pending = {s: v for s, v in pending.items() if v[0] >= settled}
-        if has_set:
-            set_qty += folded
-        else:
-            opening += folded
     base = set_qty if has_set else opening
     stock = base + sum(d for _, d in pending.values())
     state.update((opening, has_set, set_ts, set_seq, set_qty, _pack(pending)))

@@ -23,7 +23,9 @@ def read_versions(spark: SparkSession, base: str, schema: str | None = None) ->
         if schema:
             reader = reader.schema(schema + ", batch_id bigint")
         return reader.parquet(base)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
