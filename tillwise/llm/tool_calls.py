@@ -84,7 +84,9 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> D
 
     asked = first(calls, "calls", "tool", "arguments", "needs").checkpoint(eager=True)
     answers = first(results, "results", "content").withColumnRenamed("turn", "result_turn")
-    parsed = F.try_parse_json("arguments")
+    # Read as the only element of a list, so that text behind the object is an error too.
+    listed = F.try_parse_json(F.concat(F.lit("["), "arguments", F.lit("]")))
+    parsed = F.when(F.try_variant_get(listed, "$[1]", "variant").isNull(), F.try_variant_get(listed, "$[0]", "variant"))
     # Only an object has named arguments.
     named = F.when(F.schema_of_variant(parsed).startswith("OBJECT"), parsed).cast("map<string,variant>")
     linked = (asked.join(call_levels(asked), _KEY).join(answers, _KEY, "full_outer")
