@@ -28,9 +28,8 @@ class LanguageModel:
     def __init__(self, model: CharModel) -> None:
         self.model, self.scale, self.limits = model, 1.0, np.full(len(model.labels), np.inf)
 
-    def calibrate(self, texts: list[str], languages: list[str]) -> None:
+    def calibrate(self, totals: np.ndarray, letters: np.ndarray, languages: list[str]) -> None:
         """Fit the scale by likelihood, and limits that 99.9% of a language's own texts keep."""
-        totals, letters = self.model.text_scores(texts)
         own = np.searchsorted(self.model.labels, languages)
         rows = np.arange(len(own))
         loss = {s: -np.log(self._chances(totals, s)[rows, own] + 1e-12).mean() for s in 2.0 ** np.arange(-9, 1)}
@@ -63,11 +62,20 @@ def fit_languages(texts: DataFrame, calibration_rows: int = CALIBRATION_ROWS) ->
     counts = gram_counts(known).toPandas()
     if counts.empty:
         return None
-    fitted = LanguageModel(CharModel(counts))
+    model = CharModel(counts)
+    fitted = LanguageModel(model)
     share = max(1, known.count() // calibration_rows)
-    sample = known.where(F.pmod(F.xxhash64("text"), F.lit(share)) == 0).limit(calibration_rows).toPandas()
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, block in text_blocks(batches):
+            totals, letters = model.text_scores(block)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(list(totals)), pa.array(letters)],
+                                             ["label", "totals", "letters"])
+
+    sample = (known.where(F.pmod(F.xxhash64("text"), F.lit(share)) == 0).limit(calibration_rows)
+              .mapInArrow(measure, "label string, totals array<double>, letters long").toPandas())
     if len(sample):
-        fitted.calibrate(sample["text"].tolist(), sample["label"].tolist())
+        fitted.calibrate(np.stack(sample["totals"]), sample["letters"].to_numpy(), sample["label"].tolist())
     return fitted
 
 
