@@ -133,16 +133,34 @@ def test_demand_forecast_matches_formula(spark):
     daily = defaultdict(lambda: defaultdict(int))
     for line in brute.table(root, "bill_lines"):
         day = bills.get(line["sale_id"])
-        if day is not None and as_of - dt.timedelta(days=28) < day <= as_of:
+        if day is not None and as_of - dt.timedelta(days=365) < day <= as_of:
             daily[line["product_id"]][day] += line["quantity"]
+    n = min(365, (as_of - min(bills.values())).days + 1)
     products = brute.table(root, "products")
     assert set(got) == {p["id"] for p in products}
     for p in products:
-        series = [daily[p["id"]].get(as_of - dt.timedelta(days=a), 0) for a in range(28)]
-        mean = sum(series) / 28
-        std = math.sqrt(max(sum(x * x for x in series) / 28 - mean * mean, 0.0))
-        rate = sum(x * 0.9 ** a for a, x in enumerate(series)) / ((1 - 0.9 ** 28) / 0.1)
+        series = [daily[p["id"]].get(as_of - dt.timedelta(days=a), 0) for a in range(n)]
+        mean = sum(series) / n
+        std = math.sqrt(max(sum(x * x for x in series) / n - mean * mean, 0.0))
+        rate = sum(x * 0.99 ** a for a, x in enumerate(series)) / ((1 - 0.99 ** n) / 0.01)
         r = got[p["id"]]
         assert r.mean_daily_units == pytest.approx(mean) and r.std_daily_units == pytest.approx(std, abs=1e-9)
         assert r.forecast_daily_units == pytest.approx(rate)
         assert r.suggested_min_stock == math.ceil(rate * 7 + 1.65 * std * math.sqrt(7) - 1e-9)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_typed_receipt_links(spark, folder):
+    root = data_root(folder)
+    typed = {}
+    for c in brute.table(root, "checkouts"):
+        if c["customer_phone"] is not None:
+            typed[c["cart_id"]] = max(typed.get(c["cart_id"], (c["ts"], "")), (c["ts"], c["customer_phone"]))
+    stored = {b["id"]: b for b in brute.table(root, "bills")}
+    expected = {i: phone.strip() for i, (_, phone) in typed.items() if i in stored and phone != ""}
+    expected = {i: "91" + p if len(p) == 10 and not p.startswith("91") else p for i, p in expected.items()}
+    got = reports.typed_receipt_links(spark, root).collect()
+    assert expected and {r.sale_id: r.phone for r in got} == expected and len(got) == len(expected)
+    plain = {r.sale_id: r for r in reports.receipt_link_run(spark, root).collect()}
+    same = [r for r in got if r.sale_id in plain and plain[r.sale_id].phone == r.phone]
+    assert all(plain[r.sale_id] == r for r in same)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.text import utc_date
+from tillwise.functions.text import normalize_phone, strip_outer_space, utc_date
 
 LINE_COLUMNS = ["sale_id", "line_no", "product_id", "quantity", "price_at_sale"]
 REVENUE_TYPE = "decimal(38,2)"
@@ -94,3 +94,46 @@ def price_overrides(lines: DataFrame, products: DataFrame) -> DataFrame:
             .select(*LINE_COLUMNS, "selling_price",
                     ((F.col("selling_price") - F.col("price_at_sale")) * F.col("quantity"))
                     .cast(REVENUE_TYPE).alias("discount")))
+
+
+PAYMENT_MODES = ["Cash", "UPI", "Card"]
+
+
+def sales_history(lines: DataFrame, bills: DataFrame, products: DataFrame, voids: DataFrame) -> DataFrame:
+    """Every distinct line of the recorded sales that were not cancelled, with sale and product.
+
+    Phones get their dialing code and payment modes their usual spelling. Profit is null when
+    the product's cost is unknown; a product that is gone costs 0 and is named 'Unknown'.
+    """
+    mode = F.lower(strip_outer_space("payment_mode"))
+    usual = F.coalesce(*[F.when(mode == m.lower(), F.lit(m)) for m in PAYMENT_MODES], "payment_mode")
+    sales = bills.join(voids.select(F.col("sale_id").alias("id")), "id", "left_anti").select(
+        F.col("id").alias("sale_id"), utc_date("created_at").alias("sale_date"),
+        F.nullif(normalize_phone("customer_phone"), F.lit("")).alias("phone"), usual.alias("payment_mode"))
+    product = products.select(F.col("id").alias("_pk"), "name", "category", "cost_price")
+    joined = (lines.select(*LINE_COLUMNS).join(sales, "sale_id").distinct()
+              .join(product, F.col("product_id") == F.col("_pk"), "left"))
+    missing = F.col("_pk").isNull()
+    revenue = (F.col("price_at_sale") * F.col("quantity")).cast(REVENUE_TYPE)
+    cost = F.when(missing, F.lit(0).cast("decimal(18,2)")).otherwise(F.col("cost_price"))
+    return joined.select(
+        "sale_id", "line_no", "sale_date", "phone", "payment_mode", "product_id",
+        F.when(missing, F.lit("Unknown")).otherwise(F.col("name")).alias("product_name"), "category",
+        "quantity", "price_at_sale", revenue.alias("revenue"),
+        (revenue - (cost * F.col("quantity")).cast(REVENUE_TYPE)).cast(REVENUE_TYPE).alias("profit"))
+
+
+def bought_together(lines: DataFrame) -> DataFrame:
+    """Pairs of products on the same sale, and how much more often than by chance (``lift``).
+
+    Pairs are made within a sale, so a product that sells everywhere is spread over its sales.
+    """
+    on_sale = lines.select("sale_id", "product_id").distinct()
+    pairs = (on_sale.withColumnRenamed("product_id", "product_a")
+             .join(on_sale.withColumnRenamed("product_id", "product_b"), "sale_id").where("product_a < product_b")
+             .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("sales_both")))
+    sales = on_sale.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n"))
+    total = lines.select(F.countDistinct("sale_id")).scalar()
+    lift = (F.col("sales_both").cast("double") * total) / (F.col("sales_a").cast("double") * F.col("sales_b"))
+    return (pairs.join(sales.toDF("product_a", "sales_a"), "product_a").join(sales.toDF("product_b", "sales_b"), "product_b")
+            .select("product_a", "product_b", "sales_both", "sales_a", "sales_b", lift.alias("lift")))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.operators import carts, catalog, forecast, imports, insights, invoices, lines, sales, settings, stock
+from tillwise.operators import carts, catalog, forecast, imports, insights, invoices, lines, sales, settings, stock, tax
 from tillwise.sources.tables import read_table
 from tillwise.sources.uploads import upload_headers, upload_rows
 
@@ -441,7 +441,7 @@ WHERE total_amount <> line_total
 """
 
 
-def demand_forecast(spark: SparkSession, root: str, as_of=None, history_days: int = 28,
+def demand_forecast(spark: SparkSession, root: str, as_of=None, history_days: int = 365,
                     horizon_days: int = 7, lead_days: int = 7) -> DataFrame:
     """Forecast units per product and suggest reorder thresholds from recent sales."""
     t = _t(spark, root)
@@ -449,6 +449,23 @@ def demand_forecast(spark: SparkSession, root: str, as_of=None, history_days: in
                                     history_days, horizon_days, lead_days)
 
 
+def bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Products sold on the same bill, and how much more often than by chance."""
+    return lines.bought_together(_t(spark, root)("bill_lines"))
+
+
+BOUGHT_TOGETHER_SQL = """
+WITH on_sale AS (SELECT DISTINCT sale_id, product_id FROM bill_lines),
+sales AS (SELECT product_id, count(*) AS n FROM on_sale GROUP BY product_id),
+pairs AS (
+  SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS sales_both
+  FROM on_sale a JOIN on_sale b ON a.sale_id = b.sale_id AND a.product_id < b.product_id GROUP BY 1, 2)
+SELECT product_a, product_b, sales_both, a.n AS sales_a, b.n AS sales_b,
+  sales_both::DOUBLE * (SELECT count(DISTINCT sale_id) FROM bill_lines) / (a.n::DOUBLE * b.n) AS lift
+FROM pairs JOIN sales a ON a.product_id = product_a JOIN sales b ON b.product_id = product_b
+"""
+
+
 def dead_stock(spark: SparkSession, root: str, as_of=None, days: int = 90) -> DataFrame:
     """Stocked products that sold nothing in the last ``days`` days."""
     t = _t(spark, root)
@@ -662,13 +679,8 @@ def stock_ledger(spark: SparkSession, root: str) -> DataFrame:
     return stock.stock_ledger(t("stock_moves"), t("products"))
 
 
-def stock_turnover(spark: SparkSession, root: str) -> DataFrame:
-    """Units sold over average stock per product and month, from the stock ledger."""
-    t = _t(spark, root)
-    return stock.stock_turnover(t("stock_moves"), t("products"))
-
-
-STOCK_TURNOVER_SQL = """
+# The events once each, with the balance after them.
+_LEDGER = """
 WITH events AS (
   SELECT product_id, seq, arg_min(ts, recorded_at) AS ts, arg_min(kind, recorded_at) AS kind,
     arg_min(quantity, recorded_at) AS quantity
@@ -683,6 +695,16 @@ ledger AS (
       + sum(delta) OVER w AS balance
   FROM segments s LEFT JOIN products p ON p.id = s.product_id
   WINDOW w AS (PARTITION BY s.product_id, segment ORDER BY ts, seq ROWS UNBOUNDED PRECEDING)),
+"""
+
+
+def stock_turnover(spark: SparkSession, root: str) -> DataFrame:
+    """Units sold over average stock per product and month, from the stock ledger."""
+    t = _t(spark, root)
+    return stock.stock_turnover(t("stock_moves"), t("products"))
+
+
+STOCK_TURNOVER_SQL = _LEDGER + """
 monthly AS (
   SELECT product_id, CAST(date_trunc('month', ts AT TIME ZONE 'UTC') AS DATE) AS month,
     last(balance ORDER BY ts, seq) AS closing_stock,
@@ -701,6 +723,49 @@ FROM opened
 """
 
 
+def stockout_periods(spark: SparkSession, root: str) -> DataFrame:
+    """When each product was out of stock, and how far below zero it went."""
+    t = _t(spark, root)
+    return stock.stockout_periods(t("stock_moves"), t("products"))
+
+
+STOCKOUT_PERIODS_SQL = _LEDGER + """
+marked AS (
+  SELECT *, lead(ts) OVER w AS next_ts,
+    balance <= 0 AND coalesce(lag(balance) OVER w > 0, true) AS starts
+  FROM ledger WINDOW w AS (PARTITION BY product_id ORDER BY ts, seq)),
+runs AS (
+  SELECT *, sum(CASE WHEN starts THEN 1 ELSE 0 END)
+      OVER (PARTITION BY product_id ORDER BY ts, seq ROWS UNBOUNDED PRECEDING) AS run
+  FROM marked)
+SELECT product_id, first(seq ORDER BY ts, seq) AS first_seq, min(ts) AS started_at,
+  last(next_ts ORDER BY ts, seq) AS ended_at, min(balance) AS lowest_balance
+FROM runs WHERE balance <= 0 GROUP BY product_id, run
+"""
+
+
+def stock_sales_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Stock deductions against recorded sales, per product."""
+    t = _t(spark, root)
+    return stock.stock_sales_audit(t("stock_moves"), t("bill_lines"), t("bills"), t("void_requests"))
+
+
+STOCK_SALES_AUDIT_SQL = """
+WITH moved AS (
+  SELECT product_id, sum(CASE kind WHEN 'sale' THEN quantity ELSE -quantity END) AS units
+  FROM (SELECT product_id, seq, arg_min(kind, recorded_at) AS kind, arg_min(quantity, recorded_at) AS quantity
+        FROM stock_moves GROUP BY product_id, seq)
+  WHERE kind IN ('sale', 'void') GROUP BY product_id),
+sold AS (
+  SELECT product_id, sum(quantity) AS units FROM bill_lines
+  WHERE sale_id IN (SELECT id FROM bills) AND sale_id NOT IN (SELECT sale_id FROM void_requests)
+  GROUP BY product_id)
+SELECT product_id, coalesce(moved.units, 0) AS moved_units, coalesce(sold.units, 0) AS sold_units,
+  coalesce(moved.units, 0) - coalesce(sold.units, 0) AS difference
+FROM moved FULL JOIN sold USING (product_id)
+"""
+
+
 # ---------------------------------------------------------------- settings and invoices
 
 def effective_settings(spark: SparkSession, root: str, default_shop: str = "My Shop") -> DataFrame:
@@ -765,6 +830,38 @@ def receipt_link_run(spark: SparkSession, root: str, default_shop: str = "My Sho
     return invoices.receipt_links(t("bills"), t("shop_profile"), default_shop, overrides=overrides)
 
 
+def typed_receipt_links(spark: SparkSession, root: str, default_shop: str = "My Shop") -> DataFrame:
+    """Receipt links to the phones typed at the till after the sale."""
+    t = _t(spark, root)
+    return invoices.typed_receipt_links(t("bills"), t("checkouts"), t("shop_profile"), default_shop)
+
+
+def monthly_tax_return(spark: SparkSession, root: str) -> DataFrame:
+    """Tax contained in each month's takings, by rate."""
+    t = _t(spark, root)
+    return tax.monthly_tax_return(t("bills"), t("void_requests"), t("shop_profile"), t("profile_changes"))
+
+
+MONTHLY_TAX_RETURN_SQL = f"""
+WITH rated AS (
+  SELECT {_MONTH} AS month, total_amount, coalesce(
+    (SELECT tax_percent FROM profile_changes
+     WHERE tax_percent BETWEEN 0 AND 28 AND changed_at <= created_at
+     ORDER BY changed_at DESC, change_id DESC LIMIT 1),
+    (SELECT max(tax_percent) FROM shop_profile WHERE id = 1 AND tax_percent BETWEEN 0 AND 28), 0) AS tax_percent
+  FROM bills WHERE id NOT IN (SELECT sale_id FROM void_requests)),
+months AS (
+  SELECT month, tax_percent, count(*) AS bills, sum(total_amount) AS total,
+    CAST(sum(total_amount) * 100 AS HUGEINT) AS paise, CAST(tax_percent * 100 AS HUGEINT) AS share
+  FROM rated GROUP BY month, tax_percent),
+taxed AS (
+  SELECT *, CAST(sign(paise) * ((2 * abs(paise) * share + share + 10000) // (2 * (share + 10000)))
+                 AS DECIMAL(38,2)) / 100 AS tax FROM months)
+SELECT month, tax_percent, bills, total, total - CAST(tax AS DECIMAL(38,2)) AS taxable, CAST(tax AS DECIMAL(38,2)) AS tax
+FROM taxed
+"""
+
+
 # ---------------------------------------------------------------- uploads
 
 def import_file_check(spark: SparkSession, root: str) -> DataFrame:

@@ -17,6 +17,7 @@ MONEY = "decimal(18,2)"
 SCHEMAS: dict[str, str] = {
     "products": "id bigint, name string, category string, cost_price decimal(18,2), "
                 "selling_price decimal(18,2), current_stock bigint, min_stock_level bigint",
+    "supply_terms": "product_id bigint, supplier string, pack_size bigint, lead_days int",
     "bills": "id bigint, created_at timestamp, customer_phone string, "
              "total_amount decimal(18,2), payment_mode string",
     "bill_lines": "sale_id bigint, line_no int, product_id bigint, quantity bigint, "
@@ -101,8 +102,11 @@ def stream_table(spark: SparkSession, root: str, name: str,
     return reader.parquet(f"{root.rstrip('/')}/{name}[.-]*parquet")
 
 
-def write_table(df: DataFrame, root: str, name: str, mode: str = "overwrite") -> str:
-    """Write a table under ``root`` and return its path."""
+def write_table(df: DataFrame, root: str, name: str, mode: str = "overwrite", by: str | None = None) -> str:
+    """Write a table under ``root``, in one folder per value of ``by`` if given, and return its path."""
     path = table_path(root, name)
-    df.write.mode(mode).parquet(path)
+    if by is None:
+        df.write.mode(mode).parquet(path)
+    else:  # rows of one value come together, large values in several files
+        df.hint("rebalance", by).write.mode(mode).partitionBy(by).parquet(path)
     return path
