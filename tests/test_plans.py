@@ -17,10 +17,10 @@ PYTHON_NODES = re.compile(
     r"\b(BatchEvalPython\w*|ArrowEvalPython\w*|MapInPandas|MapInArrow|PythonMapInArrow|FlatMapGroupsInPandas\w*"
     r"|FlatMapCoGroupsInPandas|AggregateInPandas|WindowInPandas|\w*PythonUDTF\w*)\b")
 
-# Ordered stock admission (a fold over requests in time order) and upload decoding (CSV
+# Stock allocation across carts (a fold over requests in time order) and upload decoding (CSV
 # text and workbooks inside file rows) are the only reports allowed to run Python.
 PYTHON_REPORTS = {
-    "admit_to_cart", "allocate_stock", "cart_lines", "cart_totals", "edit_cart",
+    "allocate_stock",
     "import_csv_rows", "import_file_check", "import_preview", "import_rejects", "import_xlsx_rows",
 }
 

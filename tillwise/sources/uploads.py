@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import csv
 import io
+import itertools
 import re
 import zipfile
 import zlib
@@ -19,9 +20,6 @@ from xml.etree import ElementTree
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType, IntegerType, LongType, MapType, StringType, StructField, StructType,
-)
 
 BOM = b"\xef\xbb\xbf"
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
@@ -137,63 +135,56 @@ def _cells_map(header: list[str], values: list) -> list[tuple[str, str | None]]:
     return list(seen.items())
 
 
-HEADER_SCHEMA = StructType([
-    StructField("path", StringType(), False), StructField("format", StringType(), True),
-    StructField("encoding", StringType(), True), StructField("columns", ArrayType(StringType()), True),
-    StructField("data_rows", LongType(), True)])
-
-ROW_SCHEMA = StructType([
-    StructField("path", StringType(), False), StructField("format", StringType(), True),
-    StructField("source_row", IntegerType(), False),
-    StructField("cells", MapType(StringType(), StringType()), True)])
-
-
-def _headers_fn(batches):
-    for batch in batches:
-        cols = batch.to_pydict()
-        out = {f.name: [] for f in HEADER_SCHEMA.fields}
-        for path, content in zip(cols["path"], cols["content"]):
-            fmt, encoding, header, rows = decode_upload(path, content)
-            out["path"].append(path)
-            out["format"].append(fmt)
-            out["encoding"].append(encoding)
-            out["columns"].append(header)
-            out["data_rows"].append(len(rows))
-        yield pa.RecordBatch.from_pydict(out, schema=pa.schema([
-            ("path", pa.string()), ("format", pa.string()), ("encoding", pa.string()),
-            ("columns", pa.list_(pa.string())), ("data_rows", pa.int64())]))
-
-
-def _rows_fn(batches):
-    schema = pa.schema([("path", pa.string()), ("format", pa.string()), ("source_row", pa.int32()),
-                        ("cells", pa.map_(pa.string(), pa.string()))])
-    for batch in batches:
-        cols = batch.to_pydict()
-        out = {"path": [], "format": [], "source_row": [], "cells": []}
-        for path, content in zip(cols["path"], cols["content"]):
-            fmt, _, header, rows = decode_upload(path, content)
-            for source_row, values in rows:
-                out["path"].append(path)
-                out["format"].append(fmt)
-                out["source_row"].append(source_row)
-                out["cells"].append(_cells_map(header, values))
-        yield pa.RecordBatch.from_pydict(out, schema=schema)
-
-
-def _spread(uploads: DataFrame) -> DataFrame:
-    spark = uploads.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return uploads.select("path", "content").repartition(n, "path")
+HEADER_COLUMNS = ["path", "format", "encoding", "columns", "data_rows"]
+ROW_COLUMNS = ["path", "format", "source_row", "cells"]
+DECODED_SCHEMA = pa.schema([
+    ("path", pa.string()), ("format", pa.string()), ("encoding", pa.string()), ("columns", pa.list_(pa.string())),
+    ("data_rows", pa.int64()), ("source_row", pa.int32()), ("cells", pa.map_(pa.string(), pa.string()))])
+BATCH_ROWS = 10_000
 
 
-def upload_headers(uploads: DataFrame) -> DataFrame:
+def _decode(with_rows: bool):
+    def records(batch):
+        for path, content in zip(batch.column("path").to_pylist(), batch.column("content")):
+            fmt, encoding, header, rows = decode_upload(path, content.as_py())
+            yield {"path": path, "format": fmt, "encoding": encoding, "columns": header, "data_rows": len(rows)}
+            for source_row, values in rows if with_rows else ():
+                yield {"path": path, "format": fmt, "source_row": source_row, "cells": _cells_map(header, values)}
+
+    def run(batches):
+        for batch in batches:
+            found = records(batch)
+            while piece := list(itertools.islice(found, BATCH_ROWS)):
+                yield pa.RecordBatch.from_pylist(piece, schema=DECODED_SCHEMA)
+    return run
+
+
+def decoded_uploads(uploads: DataFrame, with_rows: bool = True) -> DataFrame:
+    """One record for the header of every upload and, ``with_rows``, one for each data row."""
+    n = int(uploads.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return uploads.select("path", "content").repartition(n, "path").mapInArrow(
+        _decode(with_rows), "path string, format string, encoding string, columns array<string>, data_rows bigint, "
+                            "source_row int, cells map<string,string>")
+
+
+def decoded_headers(decoded: DataFrame) -> DataFrame:
     """One row per upload: format, CSV encoding, cleaned column names in file order, data rows."""
-    return _spread(uploads).mapInArrow(_headers_fn, HEADER_SCHEMA)
+    return decoded.where("source_row is null").select(*HEADER_COLUMNS)
 
 
-def upload_rows(uploads: DataFrame) -> DataFrame:
+def decoded_rows(decoded: DataFrame) -> DataFrame:
     """One row per data row of every upload: cells keyed by cleaned column name, empty as null."""
-    return _spread(uploads).mapInArrow(_rows_fn, ROW_SCHEMA)
+    return decoded.where("source_row is not null").select(*ROW_COLUMNS)
+
+
+def upload_headers(uploads: DataFrame) -> DataFrame:
+    """``decoded_headers`` of uploads, when their rows aren't needed."""
+    return decoded_headers(decoded_uploads(uploads, with_rows=False))
+
+
+def upload_rows(uploads: DataFrame) -> DataFrame:
+    """``decoded_rows`` of uploads, when their headers aren't needed."""
+    return decoded_rows(decoded_uploads(uploads))
 
 
 def binary_file_uploads(df: DataFrame) -> DataFrame:

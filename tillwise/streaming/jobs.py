@@ -15,7 +15,7 @@ from tillwise.operators import imports
 from tillwise.operators.insights import names_from_ids, rank_top
 from tillwise.session import scratch_dir
 from tillwise.sources.tables import read_table, stream_table
-from tillwise.sources.uploads import upload_headers, upload_rows
+from tillwise.sources.uploads import decoded_headers, decoded_rows, decoded_uploads
 from tillwise.functions.text import utc_date
 from tillwise.streaming import stateful
 from tillwise.streaming.versions import before, newest, read_versions, write_version
@@ -215,8 +215,9 @@ def catalog_import_stream(spark: SparkSession, root: str, work: str | None = Non
         fresh = batch.dropDuplicates(["path"])
         if seen is not None:
             fresh = fresh.join(seen.select("path"), "path", "left_anti")
-        rows = upload_rows(fresh)
-        checks = imports.file_check(upload_headers(fresh))
+        write_version(decoded_uploads(fresh), f"{work}/decoded", batch_id)
+        decoded = read_versions(spark, f"{work}/decoded").filter(F.col("batch_id") == batch_id)
+        rows, checks = decoded_rows(decoded), imports.file_check(decoded_headers(decoded))
         accepted = imports.import_rows(rows, checks)
         write_version(accepted, f"{work}/rows", batch_id)
         written = read_versions(spark, f"{work}/rows").filter(F.col("batch_id") == batch_id).drop("batch_id")
