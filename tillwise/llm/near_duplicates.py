@@ -2,9 +2,10 @@
 
 Documents are sets of word shingles. Those with equal sets form a class at once and only
 one of each class goes on. MinHash values are cut into bands; documents that agree in a
-band are candidates. The same MinHash values are folded into an odd sketch, a bitmap in
-which each value flips one bit: the number of bits in which two sketches differ estimates
-high similarities closely, so most false candidates go before their full sets are compared.
+band are candidates. More MinHash values, the least of each bin of shingles, are folded into
+an odd sketch, a bitmap in which each value flips one bit: the number of bits in which two
+sketches differ estimates high similarities closely, and almost exactly for short texts, so
+most false candidates go before their full sets are compared.
 
 In each band bucket one document leads and the others look at it; each is then compared in full
 with the most similar of its leaders. Confirmed links join components. This goes on with other
@@ -32,11 +33,9 @@ WORDS = 5
 SIMILARITY = 0.75
 #: 40 bands of 5 values miss a pair at similarity 0.75 with a chance of 2 in 100,000.
 BANDS, BAND_VALUES = 40, 5
-SKETCH_WORDS = 8  # of 64 bits
-#: Sketches of similar sets differ in few bits: the estimate is 1 + bits / (4 * values) * ln(1 - 2 * differing / bits).
-#: Candidates whose estimate is 0.18 below the threshold, over four standard errors, are left out.
+#: Sketches hold one MinHash value for each of 512 bins of shingles, folded into 1,024 bits.
+SKETCH_BINS, SKETCH_WORDS = 512, 16
 SKETCH_BITS = 64 * SKETCH_WORDS
-MOST_DIFFERING = int(SKETCH_BITS / 2 * (1 - np.exp(-(1 - SIMILARITY + 0.18) * 4 * BANDS * BAND_VALUES / SKETCH_BITS)))
 #: Most document ids, and most shingles of compared sets, that are broadcast; 8 bytes each.
 BROADCAST_IDS = BROADCAST_SHINGLES = 4_000_000
 
@@ -66,6 +65,22 @@ def shingle_sets(texts: list[str], words: int = WORDS) -> tuple[np.ndarray, np.n
     return np.concatenate(sets), np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int64)
 
 
+def odd_sketches(values: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """A row of ``SKETCH_WORDS`` words for every set of ``shingle_sets``."""
+    n = len(at) - 1
+    hashes = mix(values + np.uint64(2))
+    none = np.uint64(2**64 - 1)
+    least = np.full(n * SKETCH_BINS, none)
+    bins = (hashes % np.uint64(SKETCH_BINS)).astype(np.int64)
+    np.minimum.at(least, np.repeat(np.arange(n) * SKETCH_BINS, np.diff(at)) + bins, hashes)
+    filled = np.flatnonzero(least != none)
+    bit = mix(least[filled]) % np.uint64(SKETCH_BITS)
+    sketch = np.zeros(n * SKETCH_WORDS, dtype=np.uint64)
+    np.bitwise_xor.at(sketch, filled // SKETCH_BINS * SKETCH_WORDS + (bit >> np.uint64(6)).astype(np.int64),
+                      np.uint64(1) << (bit & np.uint64(63)))
+    return sketch.reshape(n, SKETCH_WORDS)
+
+
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     count = BANDS * BAND_VALUES
     keys = mix(np.arange(1, 2 * count + 1, dtype=np.uint64)).astype(np.uint32)
@@ -77,7 +92,6 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         begin = at[some]
         set_hash = np.zeros((2, len(texts)), dtype=np.uint64)
         bands = np.zeros((len(texts), BANDS), dtype=np.uint64)
-        sketch = np.zeros((len(texts), SKETCH_WORDS), dtype=np.uint64)
         if len(some):
             set_hash[0, some] = np.add.reduceat(mix(values), begin)
             set_hash[1, some] = np.bitwise_xor.reduceat(mix(values + np.uint64(1)), begin)
@@ -85,13 +99,11 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for k in range(count):
                 least = np.minimum.reduceat((short ^ flips[k]) * factors[k], begin).astype(np.uint64)
                 bands[some, k // BAND_VALUES] = mix(bands[some, k // BAND_VALUES] + least + np.uint64(k + 1))
-                bit = mix(least + (np.uint64(k + 1) << np.uint64(32))) % np.uint64(64 * SKETCH_WORDS)
-                sketch[some, (bit >> np.uint64(6)).astype(np.int64)] ^= np.uint64(1) << (bit & np.uint64(63))
         lists = lambda x: pa.ListArray.from_arrays(
             np.arange(0, x.size + 1, x.shape[1], dtype=np.int32), pa.array(x.ravel().view(np.int64)))
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array(n), pa.array(set_hash[0].view(np.int64)),
-             pa.array(set_hash[1].view(np.int64)), lists(bands), lists(sketch)],
+             pa.array(set_hash[1].view(np.int64)), lists(bands), lists(odd_sketches(values, at))],
             ["doc_id", "n_shingles", "set_hash", "set_hash2", "bands", "sketch"])
 
 
@@ -108,6 +120,33 @@ def _differing(a: str, b: str) -> Column:
     return reduce(add, (F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(SKETCH_WORDS)))
 
 
+def most_differing(shingles: Column) -> Column:
+    """Most bits in which the sketches of two sets with so many ``shingles`` in all may differ.
+
+    That is the number expected at the least similarity of a link, plus five standard errors.
+    Sets of fewer shingles than bins are sampled almost whole, which makes their error small.
+    """
+    union = shingles / (1 + SIMILARITY)
+    filled = SKETCH_BINS * (1 - F.exp(-union / SKETCH_BINS))
+    # Chance that, in a bin whose least value only one set has, the other set has a value too.
+    either, own = shingles / 2, union - shingles / 2
+    both = 1 - (union * F.exp(-either / SKETCH_BINS) * (1 - F.exp(-own / SKETCH_BINS))
+                / (own * filled / SKETCH_BINS))
+    unlike = filled * (1 - SIMILARITY)
+    flips = unlike * (1 + both)
+    kept = F.exp(-2 * flips / SKETCH_BITS)  # share of flips that still show
+    bits = SKETCH_BITS / 2 * (1 - kept)
+    sampling = unlike * SIMILARITY * (1 - filled / union) * (1 + both) ** 2 + unlike * both * (1 - both)
+    folding = SKETCH_BITS / 4 * (1 - kept ** 2) - flips * kept ** 2
+    return bits + 5 * F.sqrt(sampling * kept ** 2 + folding + 1)
+
+
+def _alike() -> Column:
+    """Whether documents of ``m`` and ``n`` shingles with sketches ``p`` and ``q`` may be linked."""
+    return ((F.least("m", "n") >= SIMILARITY * F.greatest("m", "n"))
+            & (_differing("p", "q") <= most_differing(F.col("m") + F.col("n"))))
+
+
 def _undecided(members: DataFrame, found: DataFrame) -> DataFrame:
     """``members`` of buckets that hold several components, with their component."""
     labelled = (members.join(found, F.col("doc_id") == F.col("node"), "left")
@@ -160,10 +199,10 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     shared = (buckets.groupBy("bucket").agg(F.min("doc_id").alias("_first"), F.max("doc_id").alias("_last"))
               .where("_first <> _last").select("bucket"))
     members = buckets.join(shared, "bucket").select("bucket", "doc_id").checkpoint(eager=True)
-    sketches = (single.select("doc_id", "sketch").join(members.select("doc_id").distinct(), "doc_id", "left_semi")
+    sketches = (single.select("doc_id", "n_shingles", "sketch").join(members.select("doc_id").distinct(), "doc_id", "left_semi")
                 .dropDuplicates(["doc_id"]).checkpoint(eager=True))
-    a = sketches.select(F.col("doc_id").alias("a"), F.col("sketch").alias("p"))
-    b = sketches.select(F.col("doc_id").alias("b"), F.col("sketch").alias("q"))
+    a = sketches.select(F.col("doc_id").alias("a"), F.col("n_shingles").alias("m"), F.col("sketch").alias("p"))
+    b = sketches.select(F.col("doc_id").alias("b"), F.col("n_shingles").alias("n"), F.col("sketch").alias("q"))
 
     links = tried = members.sparkSession.createDataFrame([], "a long, b long")
     labelled, found = members.withColumn("component", F.col("doc_id")), None
@@ -175,7 +214,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         pairs = (labelled.join(leaders, "bucket").where("component <> leader.component")
                  .select(F.least("doc_id", "leader.doc_id").alias("a"), F.greatest("doc_id", "leader.doc_id").alias("b"),
                          "doc_id").distinct().join(tried, ["a", "b"], "left_anti")
-                 .join(b, "b").join(a, "a").withColumn("differ", _differing("p", "q")).where(F.col("differ") <= MOST_DIFFERING)
+                 .join(b, "b").join(a, "a").where(_alike()).withColumn("differ", _differing("p", "q"))
                  .groupBy("doc_id").agg(F.min(F.struct("differ", "a", "b")).alias("best"))
                  .select("best.a", "best.b").distinct().checkpoint(eager=True))
         confirmed = _confirmed(pairs, _full_sets(texts, pairs)).checkpoint(eager=True)
@@ -186,11 +225,11 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
             break
 
     # All candidates that are still in different components, so that none is left out.
-    open_ = labelled.join(sketches, "doc_id")
-    left = open_.select("bucket", F.col("doc_id").alias("a"), F.col("component").alias("_a"), F.col("sketch").alias("p"))
-    right = open_.select("bucket", F.col("doc_id").alias("b"), F.col("component").alias("_b"), F.col("sketch").alias("q"))
+    open_ = labelled.join(sketches, "doc_id").select("doc_id", "bucket", "component", "n_shingles", "sketch")
+    left = open_.toDF("a", "bucket", "_a", "m", "p")
+    right = open_.toDF("b", "bucket", "_b", "n", "q")
     rest = (left.join(right, (left["bucket"] == right["bucket"]) & (F.col("_a") < F.col("_b"))
-                      & (_differing("p", "q") <= MOST_DIFFERING))
+                      & _alike())
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
             .join(tried, ["a", "b"], "left_anti").checkpoint(eager=True))
     bridges = _confirmed(rest, _full_sets(texts, rest)).checkpoint(eager=True)
