@@ -142,9 +142,11 @@ def most_differing(shingles: Column) -> Column:
 
 
 def _alike() -> Column:
-    """Whether documents of ``m`` and ``n`` shingles with sketches ``p`` and ``q`` may be linked."""
-    return ((F.least("m", "n") >= SIMILARITY * F.greatest("m", "n"))
-            & (_differing("p", "q") <= most_differing(F.col("m") + F.col("n"))))
+    """Whether documents with sketches ``p`` and ``q`` may be linked; ``m`` and ``n`` are their ``most`` bits.
+
+    The larger document's bound holds for the pair, as it grows with the number of shingles.
+    """
+    return _differing("p", "q") <= F.greatest("m", "n")
 
 
 def _undecided(members: DataFrame, found: DataFrame) -> DataFrame:
@@ -199,10 +201,10 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     shared = (buckets.groupBy("bucket").agg(F.min("doc_id").alias("_first"), F.max("doc_id").alias("_last"))
               .where("_first <> _last").select("bucket"))
     members = buckets.join(shared, "bucket").select("bucket", "doc_id").checkpoint(eager=True)
-    sketches = (single.select("doc_id", "n_shingles", "sketch").join(members.select("doc_id").distinct(), "doc_id", "left_semi")
+    sketches = (single.select("doc_id", most_differing(2 * F.col("n_shingles")).alias("most"), "sketch").join(members.select("doc_id").distinct(), "doc_id", "left_semi")
                 .dropDuplicates(["doc_id"]).checkpoint(eager=True))
-    a = sketches.select(F.col("doc_id").alias("a"), F.col("n_shingles").alias("m"), F.col("sketch").alias("p"))
-    b = sketches.select(F.col("doc_id").alias("b"), F.col("n_shingles").alias("n"), F.col("sketch").alias("q"))
+    a = sketches.select(F.col("doc_id").alias("a"), F.col("most").alias("m"), F.col("sketch").alias("p"))
+    b = sketches.select(F.col("doc_id").alias("b"), F.col("most").alias("n"), F.col("sketch").alias("q"))
 
     links = tried = members.sparkSession.createDataFrame([], "a long, b long")
     labelled, found = members.withColumn("component", F.col("doc_id")), None
@@ -225,7 +227,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
             break
 
     # All candidates that are still in different components, so that none is left out.
-    open_ = labelled.join(sketches, "doc_id").select("doc_id", "bucket", "component", "n_shingles", "sketch")
+    open_ = labelled.join(sketches, "doc_id").select("doc_id", "bucket", "component", "most", "sketch")
     left = open_.toDF("a", "bucket", "_a", "m", "p")
     right = open_.toDF("b", "bucket", "_b", "n", "q")
     rest = (left.join(right, (left["bucket"] == right["bucket"]) & (F.col("_a") < F.col("_b"))
