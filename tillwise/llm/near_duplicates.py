@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.llm.components import components
+from tillwise.llm.components import components, contract
 from tillwise.llm.texts import code_points, lower_ascii, mix, span_hashes, text_blocks, word_spans
 
 WORDS = 5
@@ -201,13 +201,14 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     shared = (buckets.groupBy("bucket").agg(F.min("doc_id").alias("_first"), F.max("doc_id").alias("_last"))
               .where("_first <> _last").select("bucket"))
     members = buckets.join(shared, "bucket").select("bucket", "doc_id").checkpoint(eager=True)
-    sketches = (single.select("doc_id", most_differing(2 * F.col("n_shingles")).alias("most"), "sketch").join(members.select("doc_id").distinct(), "doc_id", "left_semi")
+    sketches = (single.select("doc_id", most_differing(2 * F.col("n_shingles")).alias("most"), "sketch")
+                .join(members.select("doc_id").distinct(), "doc_id", "left_semi")
                 .dropDuplicates(["doc_id"]).checkpoint(eager=True))
     a = sketches.select(F.col("doc_id").alias("a"), F.col("most").alias("m"), F.col("sketch").alias("p"))
     b = sketches.select(F.col("doc_id").alias("b"), F.col("most").alias("n"), F.col("sketch").alias("q"))
 
     links = tried = members.sparkSession.createDataFrame([], "a long, b long")
-    labelled, found = members.withColumn("component", F.col("doc_id")), None
+    labelled = members.withColumn("component", F.col("doc_id"))
     for turn in itertools.count():
         # In every bucket one document, another each time, meets those of other components. Of
         # the leaders it meets so, each document is compared with the one most like it.
@@ -220,10 +221,13 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
                  .groupBy("doc_id").agg(F.min(F.struct("differ", "a", "b")).alias("best"))
                  .select("best.a", "best.b").distinct().checkpoint(eager=True))
         confirmed = _confirmed(pairs, _full_sets(texts, pairs)).checkpoint(eager=True)
-        links, tried = links.union(confirmed), tried.union(pairs)
-        found = components(links).checkpoint(eager=True)
+        links, tried = contract(links.union(confirmed)), tried.union(pairs)
+        last = confirmed.count() * 10 <= pairs.count()
+        # Labels of one round may still split a component, which costs comparisons but no links.
+        found = components(links).checkpoint(eager=True) if last else (
+            links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component")))
         labelled = _undecided(members, found).checkpoint(eager=True)
-        if confirmed.count() * 10 <= pairs.count():
+        if last:
             break
 
     # All candidates that are still in different components, so that none is left out.
