@@ -63,8 +63,8 @@ def _read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame |
 
 
 def read_with_changes(spark: SparkSession, root: str, name: str, changes: list[str]) -> DataFrame:
-    """A table as of ``root`` plus change folders written, in this order, by runs with
-    ``history=False``.
+    """A table as of ``root`` plus change folders written, in this order, by checkout and void
+    runs with ``history=False``.
 
     For each change folder in turn, its added rows (``<name>_added``) are appended and,
     for the sales tables, the sales listed in its ``voided_sales`` are removed.
