@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import glob
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -82,11 +83,25 @@ def test_benchmark_overlaps_allow_replaced_words(spark):
     docs = spark.createDataFrame([(i, t, None, None, None) for i, t in enumerate(texts)], DOCS)
     benchmark = spark.createDataFrame([(1, item), (2, "too short"), (3, None)], "item_id long, text string")
     found = {(r.doc_id, r.item_id): r.equal_words for r in decontamination.benchmark_overlaps(docs, benchmark).collect()}
-    # Words that no hit covers, like those behind the last replaced one here, are not counted.
-    assert set(found) == {(0, 1), (1, 1)} and found[0, 1] == 30 and 24 <= found[1, 1] <= 28
+    assert found == {(0, 1): 30, (1, 1): 28}
     assert {r.doc_id for r in decontamination.without_benchmark(docs, benchmark).collect()} == {2, 3, 4}
 
 
+def test_short_benchmark_passages_are_found_wherever_words_are_replaced(spark):
+    item = _prose(1, 15).split()
+    places = [(5, 10)] + list(itertools.combinations(range(15), 3))
+    texts = [" ".join([_prose(2, 20), *["other" if k in gone else w for k, w in enumerate(item)], _prose(3, 20)]) for gone in places]
+    # Half of a longer item, and one whose middle is left out of the count.
+    longer = _prose(4, 40).split()
+    texts += [" ".join(longer[:7] + ["other"] + longer[8:15]), " ".join(longer[:11] + ["other"] * 18 + longer[29:])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, " ".join(item) + "."), (2, " ".join(longer))], "item_id long, text string")
+    found = {r.doc_id: (r.item_id, r.start, r.equal_words) for r in decontamination.benchmark_overlaps(docs, benchmark).collect()}
+    assert found.pop(0) == (1, 20, 13)
+    assert found.pop(len(places)) == (2, 0, 14) and found.pop(len(places) + 1) == (2, 0, 22)
+    assert set(found) == set(range(1, len(places))) and {f[::2] for f in found.values()} == {(1, 12)}
+
+
 def test_mixture_meets_targets(spark):
     pick = random.Random(3)
     rows = [(i, f"s{i % 4}" if i % 9 else None, pick.choice([0, 5, 50, 500])) for i in range(3000)]

@@ -2,11 +2,11 @@
 
 A seed hashes the words at fixed positions of a ten-word window and ignores the others, so a
 replaced word at an ignored position does not hide a passage. Seeds of all document windows
-meet the seeds of the benchmark. At each hit the two windows are laid side by side, and the
-windows of one alignment together must cover enough words of which most are equal.
+meet the seeds of the benchmark. A hit tells how an item lies along a document; all words of the
+item are then compared there, also those that no seed covers.
 
 Only the benchmark is sent to the executors, in blocks of a bounded number of seeds, and each
-block is held against all documents. Texts are neither shuffled nor sampled.
+block is held against all documents. Texts are not sampled; they meet their hits in one join.
 """
 
 from __future__ import annotations
@@ -17,33 +17,75 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Masks of ten positions, seven of them hashed.
-MASKS = ("1110100111", "1101011011", "1011101101")
+#: Masks of ten positions, six of them hashed. Together they hit every passage of 12 to 19 words
+#: within the limits below, wherever its replaced words stand, and nearly all longer ones.
+MASKS = ("1101010011", "1011001101", "1110000111", "1101001110")
 SPAN = 10
 #: An overlap has at least so many equal words, and they are at least this share of its words.
 EQUAL_WORDS = 12
 AGREEMENT = 0.8
-#: Seeds broadcast at once, at about 200 bytes each.
+#: Equal words of a ten-word window that counts when an item is found in several parts.
+PART_WORDS = 7
+#: Seeds broadcast at once.
 BLOCK_SEEDS = 500_000
 
 
 def words(text: str) -> Column:
     """Lower-case runs of letters and digits; a null text has none."""
-    return F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), r"[^\p{L}\p{N}]+")
+    return F.array_remove(F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), r"[^\p{L}\p{N}]+"), "")
 
 
-def _windows(rows: DataFrame, sequence: str, at: str, word: str) -> DataFrame:
-    """One row per ten-word window and mask: its ``seed``, place ``at`` and words ``word``0 to 9.
+def _windows(rows: DataFrame, sequence: str, at: str) -> DataFrame:
+    """One row per ten-word window and mask: ``key``, the window's place ``at`` and its ``seed``.
 
     Ten shifted copies of the sequence are zipped and unfolded, so a row carries its window only.
     """
     count = F.size(sequence) - (SPAN - 1)
-    names = [f"{word}{k}" for k in range(SPAN)]
+    names = [f"w{k}" for k in range(SPAN)]
     shifted = F.arrays_zip(F.sequence(F.lit(0), count - 1), *[F.slice(sequence, k + 1, count) for k in range(SPAN)])
     seeds = F.array(*[F.xxhash64(F.lit(n), *[w for w, used in zip(names, mask) if used == "1"])
                       for n, mask in enumerate(MASKS)])
     return (rows.where(F.size(sequence) >= SPAN).select("key", F.inline(shifted).alias(at, *names))
-            .select("*", F.explode(seeds).alias("seed")))
+            .select("key", at, F.explode(seeds).alias("seed")))
+
+
+def _enough(equal: Column, size: Column) -> Column:
+    return (equal >= EQUAL_WORDS) & (F.try_divide(equal, size) >= AGREEMENT)
+
+
+def _compared(aligned: DataFrame) -> DataFrame:
+    """``aligned`` (``words``, ``item``, ``shift``) with the largest overlap as ``best``, if there is one.
+
+    Word k of the item is held against word k + ``shift`` of the document. An overlap is a stretch
+    of the item, up to all of it, or all its windows that mostly agree, taken together.
+    """
+    size = F.size("item")
+    differs = lambda k: ~F.coalesce(F.get("words", F.col("shift") + k) == F.get("item", k), F.lit(False))
+    # A stretch lies between two breaks: different words or the ends of the item. Each break has
+    # the number of equal words before it; of breaks with the same number the first is the largest.
+    breaks = F.transform(F.concat(F.array(F.lit(-1)), F.col("different"), F.array(size)),
+                         lambda place, n: F.struct((place - n + 1).alias("equal"), (-place).alias("back")))
+
+    def overlap(equal: Column, words: Column, start: Column) -> Column:
+        return F.struct(equal.alias("equal_words"), F.try_divide(equal, words).alias("agreement"),
+                        (start + F.col("shift")).alias("start"))
+
+    def stretch(a: Column) -> Column:
+        length = lambda b: a["back"] - b["back"] - 1
+        ends = F.filter("breaks", lambda b: _enough(b["equal"] - a["equal"], length(b)))
+        return F.transform(F.array_compact(F.array(F.array_max(ends))),
+                           lambda b: overlap(b["equal"] - a["equal"], length(b), 1 - a["back"]))
+
+    # Parts begin and end with an equal word, so that what lies between them is not counted.
+    agreeing = F.filter(F.sequence(F.lit(0), size - SPAN), lambda k: ~F.arrays_overlap("different", F.array(k, k + (SPAN - 1))) & (
+        F.size(F.filter("different", lambda d: (d > k) & (d < k + SPAN))) <= SPAN - PART_WORDS))
+    covered = F.array_distinct(F.flatten(F.transform(agreeing, lambda k: F.sequence(k, k + (SPAN - 1)))))
+    parts = overlap(F.size(F.array_except("covered", "different")), F.size("covered"), F.array_min("covered"))
+    overlaps = F.concat(F.flatten(F.transform("breaks", stretch)),
+                        F.filter(F.array(parts), lambda x: _enough(x["equal_words"], F.size("covered"))))
+    return (aligned.withColumn("different", F.filter(F.sequence(F.lit(0), size - 1), differs))
+            .where(size - F.size("different") >= EQUAL_WORDS)
+            .withColumns({"breaks": breaks, "covered": covered}).withColumn("best", F.array_max(overlaps)))
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id",
@@ -55,22 +97,25 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id
     Items and documents of fewer than ten words are too short to tell a leak from chance and match
     nothing. An empty table on either side gives no rows. Rows with equal keys count as one.
     """
-    items = benchmark.select(F.col("item_id").alias("key"), words("text").alias("item")).distinct()
-    seeds = _windows(items, "item", "at", "b").withColumnRenamed("key", "item_id").checkpoint(eager=True)
+    items = (benchmark.select("item_id", words("text").alias("item")).where(F.size("item") >= SPAN).distinct()
+             .withColumn("key", F.xxhash64("item_id", "item")).checkpoint(eager=True))
+    seeds = _windows(items, "item", "at").withColumnRenamed("key", "passage").checkpoint(eager=True)
     blocks = max(1, math.ceil(seeds.count() / BLOCK_SEEDS))
-    texts = docs.select(F.col(key).alias("key"), words(text).alias("words"))
-    windows = _windows(texts, "words", "position", "w")
-    pairs = F.array(*[F.struct((F.col("at") + k).alias("place"), F.col(f"w{k}").eqNullSafe(F.col(f"b{k}")).alias("equal"))
-                      for k in range(SPAN)])
-    found = [windows.join(F.broadcast(seeds.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block)), "seed")
-             .select("key", "item_id", (F.col("position") - F.col("at")).alias("shift"), F.inline(pairs))
-             for block in range(blocks)]
-    overlaps = (reduce(DataFrame.union, found).distinct().groupBy("key", "item_id", "shift")
-                .agg((F.min("place") + F.col("shift")).alias("start"), F.sum(F.col("equal").cast("int")).alias("equal_words"),
-                     F.avg(F.col("equal").cast("int")).alias("agreement"))
-                .where((F.col("equal_words") >= EQUAL_WORDS) & (F.col("agreement") >= AGREEMENT)))
-    best = F.max(F.struct("equal_words", "agreement", "start")).alias("best")
-    return (overlaps.groupBy("key", "item_id").agg(best)
+    # Hashed with the text, so that rows without a key stay apart.
+    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.xxhash64(key, text).alias("doc"))
+    windows = _windows(texts.select(F.col("doc").alias("key"), words("text").alias("words")), "words", "position")
+
+    def hits(block: int) -> DataFrame:
+        own = lambda passage: F.pmod(F.col(passage), F.lit(blocks)) == block
+        return (windows.join(F.broadcast(seeds.where(own("passage"))), "seed")
+                .select(F.col("key").alias("doc"), "passage", (F.col("position") - F.col("at")).alias("shift")).distinct()
+                .join(F.broadcast(items.where(own("key")).withColumnRenamed("key", "passage")), "passage"))
+
+    # Gathered by document, so that a text is cut into words once for all its hits.
+    found = (reduce(DataFrame.union, [hits(block) for block in range(blocks)])
+             .groupBy("doc").agg(F.collect_list(F.struct("item_id", "item", "shift")).alias("hits")))
+    aligned = texts.join(found, "doc").select("key", words("text").alias("words"), "hits").select("key", "words", F.inline("hits"))
+    return (_compared(aligned).where("best is not null").groupBy("key", "item_id").agg(F.max("best").alias("best"))
             .select(F.col("key").alias(key), "item_id", "best.start", "best.equal_words", "best.agreement"))
 
 
