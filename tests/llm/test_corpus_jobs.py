@@ -183,6 +183,7 @@ def test_disguised_toxic_words_are_restored_and_scored(spark):
     labels = texts.select("doc_id", (F.col("doc_id") % 5 == 0).cast("int").alias("toxic"))
     model = toxicity.fit_toxicity(texts, texts.join(labels, "doc_id"))
     assert model.restorer.text("m0r0n, i d i o t; mooooron") == "moron, idiot; moron"
+    assert model.restorer.texts(["i d 1 o t", "m.0.r.0.n", "m o r o n i d i o t", "1 2 3 4"]) == ["idiot", "moron", "moron idiot", "1 2 3 4"]
     scores = model.score([_prose(999, 40) + " m0r0n 1diot", _prose(998, 40), ""])
     assert scores[0] > 0.5 > scores[1] and scores[2] < 0.5
     kept = {r.doc_id for r in toxicity.without_toxic(texts, labels).collect()}

@@ -2,8 +2,9 @@
 
 Writers hide words behind look-alike symbols (``1d10t``), spaces (``i d i o t``) and repeated
 letters (``idiooot``). Such spellings are read as a noisy channel: every symbol becomes a lattice
-of the letters it may stand for, and the Viterbi algorithm takes the path that a character model
-of the corpus finds likeliest. Words without such signs have a single path and stay as they are.
+of the letters it may stand for, each gap between single letters a choice between a word boundary
+and nothing, and the Viterbi algorithm takes the path that a character model of the corpus finds
+likeliest. Words without such signs have a single path and stay as they are.
 The restored text is then scored by word evidence learnt from labelled texts.
 """
 
@@ -28,7 +29,8 @@ LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "g", "7":
 #: Log probability that a symbol inside a word is noise and stands for no letter.
 NOISE = -9.0
 _SYMBOLS = re.escape("".join(LOOKALIKES))
-_SPACED = re.compile(r"(?<![^\W_])[^\W\d_](?:([ .*_\-])[^\W\d_])(?:\1[^\W\d_])+(?![^\W_])")
+_SIGN = rf"(?:[^\W\d_]|[{_SYMBOLS}])"
+_SPACED = re.compile(rf"(?<![^\W_]){_SIGN}([ .*_\-]){_SIGN}(?:\1{_SIGN})+(?![^\W_])")
 _DISGUISED = re.compile(rf"(?:[^\W\d_]|[{_SYMBOLS}])*(?:[^\W\d_][{_SYMBOLS}]|[{_SYMBOLS}][^\W\d_]|([^\W\d_])\1\1)"
                         rf"(?:[^\W\d_]|[{_SYMBOLS}])*")
 _DECORATION = re.compile(r"^([!$+|(])\1+|([!$+|(])\2*$")
@@ -46,9 +48,20 @@ class Restorer:
     """Reads disguised words with the character model of a corpus."""
 
     def __init__(self, model: CharModel) -> None:
-        self.letters = model.table
-        self.lower = np.ascontiguousarray(model.lower[:, 0]).reshape((CLASSES,) * 3).tolist()
+        self.model, self.letters = model, model.table
         self.known: dict[str, str] = {}
+        self.ahead: dict[int, list[float]] = {}
+
+    def _next(self, last: int) -> list[float]:
+        """Log probability of each class after the three classes packed in ``last``."""
+        if last not in self.ahead:
+            if len(self.ahead) > 20_000:
+                self.ahead.clear()
+            packed = np.arange(CLASSES, dtype=np.uint32) + np.uint32(last * CLASSES)
+            # What stands before the first letter is unknown, so the first two are judged by less.
+            known = last >= CLASSES
+            self.ahead[last] = (self.model.log_probability(packed) if known else self.model.lower[packed])[:, 0].tolist()
+        return self.ahead[last]
 
     def word(self, word: str) -> str:
         """The likeliest reading of one disguised word."""
@@ -58,12 +71,13 @@ class Restorer:
             self.known[word] = self._decode(word)
         return self.known[word]
 
-    def _decode(self, word: str) -> str:
+    def _decode(self, word: str, spaced: bool = False) -> str:
+        """The likeliest reading; between the signs of a ``spaced`` run, words may end."""
         core = _DECORATION.sub("", word).lower()
         if not any(map(str.isalpha, core)):
             return word
-        # The best path for each pair of last letters: its log probability and text.
-        paths = {(0, 0): (0.0, "")}
+        # The best path for each three last classes: its log probability, and its text as a chain of pieces.
+        paths = {0: (0.0, None)}
         for run in re.finditer(r"(.)\1*", core, re.S):
             symbol, repeats = run[1], len(run[0])
             if symbol in LOOKALIKES:
@@ -72,22 +86,31 @@ class Restorer:
                 options = [(symbol, 0.0), (symbol * 2, 0.0)]
             else:
                 options = [(run[0], 0.0)]
-            ahead: dict[tuple[int, int], tuple[float, str]] = {}
-            for (a, b), (score, text) in paths.items():
+            if spaced:
+                options += [(" ".join(letters), cost) for letters, cost in options if len(letters) == 2]
+                if run.start():
+                    options += [(" " + letters, cost) for letters, cost in options]
+            ahead: dict[int, tuple[float, tuple | None]] = {}
+            for start, (score, text) in paths.items():
                 for letters, cost in options:
-                    x, y, total = a, b, score + cost
+                    last, total = start, score + cost
                     for letter in letters:
-                        z = int(self.letters[min(ord(letter), 0xFFFF)])
-                        total += self.lower[x][y][z]
-                        x, y = y, z
-                    if total > ahead.get((x, y), (-np.inf,))[0]:
-                        ahead[x, y] = total, text + letters
+                        kind = int(self.letters[min(ord(letter), 0xFFFF)])
+                        total += self._next(last)[kind]
+                        last = (last * CLASSES + kind) % CLASSES ** 3
+                    if total > ahead.get(last, (-np.inf,))[0]:
+                        ahead[last] = total, (text, letters)
             paths = ahead
-        return max((score + self.lower[a][b][0], text) for (a, b), (score, text) in paths.items())[1]
+        text = max((score + self._next(last)[0], last, text) for last, (score, text) in paths.items())[2]
+        pieces = []
+        while text:
+            text, letters = text
+            pieces.append(letters)
+        return "".join(reversed(pieces))
 
     def text(self, text: str) -> str:
         """The text with its disguised words restored."""
-        text = _SPACED.sub(lambda m: m[0][::2], text)
+        text = _SPACED.sub(lambda m: self._decode(m[0][::2], True) if any(map(str.isalpha, m[0])) else m[0], text)
         return _DISGUISED.sub(lambda m: self.word(m[0]), text)
 
     def suspects(self, texts: list[str]) -> np.ndarray:
@@ -101,8 +124,9 @@ class Restorer:
         sign = np.zeros(len(flat) + 1, dtype=bool)
         sign[1:-1] = (letter[1:] & symbol[:-1]) | (symbol[1:] & letter[:-1])
         sign[2:-1] |= letter[2:] & (flat[2:] == flat[1:-1]) & (flat[1:-1] == flat[:-2])
-        alone = letter & ~np.concatenate([[False], letter[:-1]]) & ~np.concatenate([letter[1:], [False]])
-        sign[4:-1] |= alone[4:] & alone[2:-2] & alone[:-4]
+        solid = letter | ((flat >= 48) & (flat <= 57))
+        alone = (letter | symbol) & ~np.concatenate([[False], solid[:-1]]) & ~np.concatenate([solid[1:], [False]])
+        sign[4:-1] |= alone[4:] & alone[2:-2] & alone[:-4] & (letter[4:] | letter[2:-2] | letter[:-4])
         return np.add.reduceat(sign[:-1], offsets[:-1], dtype=np.int64) > 0
 
     def texts(self, texts: list[str]) -> list[str]:
