@@ -136,6 +136,14 @@ def test_shards_are_contiguous_and_balanced(spark):
         assert [r.slot for r in got if r.shard == shard] == list(range(sum(r.shard == shard for r in got)))
 
 
+def test_document_shards_are_balanced_with_null_and_repeated_keys(spark):
+    rows = [(None, f"text {i:04}") for i in range(1000)] + [(5, "same text")] * 1000 + [(i, f"text {i:04}") for i in range(10, 1010)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sharding.shard_documents(docs).collect()
+    sizes = Counter(r.shard for r in got)
+    assert len(got) == 3000 and len(sizes) == 8 and max(sizes.values()) < 1.3 * 3000 / 8
+
+
 def test_fingerprint_likeness_follows_phrase_overlap():
     def phrases(text):
         seen, start = set(), 0

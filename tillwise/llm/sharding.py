@@ -64,19 +64,17 @@ def shard_documents(docs: DataFrame, key: str = "doc_id", shards: int = 8, name:
     """``docs`` with their shard, contiguous in ``key``; texts are not moved.
 
     The shards are planned on keys and sizes alone. Only the first key of each shard returns to
-    the session, and every row finds its shard by comparison with these ``shards`` keys. Rows
-    with equal keys and equal text hashes share a shard.
+    the session, and every row finds its shard by comparison with these ``shards`` keys. Null keys
+    stand first. Rows with equal keys and equal texts are told apart by a random number, so that
+    a shard's end can fall among them: drawn anew, it still sends the same share to either side.
     """
-    tie = F.xxhash64("text")
-    plan = byte_shards(docs.select(F.col(key).alias("_key"), tie.alias("_hash"), utf8_bytes().alias("size")),
-                       ["_key", "_hash"], shards)
-    cuts = (plan.where("_key is not null and shard > 0").groupBy("shard")
-            .agg(F.min(F.struct("_key", "_hash")).alias("first")).orderBy("shard").collect())
-    at = F.struct(F.col(key).alias("_key"), tie.alias("_hash"))
-    after = [F.when(F.col(key).isNotNull() & (at >= F.struct(F.lit(c.first._key).alias("_key"),
-                                                             F.lit(c.first._hash).alias("_hash"))), c.shard)
-             .otherwise(0) for c in cuts]
-    return docs.withColumn(name, reduce(F.greatest, after, F.lit(0)).cast("int"))
+    order = {"_key": F.col(key), "_hash": F.xxhash64("text"), "_copy": F.rand(7)}
+    plan = byte_shards(docs.select(*[c.alias(n) for n, c in order.items()], utf8_bytes().alias("size")), list(order), shards)
+    cuts = plan.where("shard > 0").groupBy("shard").agg(F.min(F.struct(*order)).alias("first")).collect()
+    first = lambda c: F.struct(*[F.lit(c.first[n]).cast(plan.schema[n].dataType).alias(n) for n in order])
+    placed = docs.withColumn("_at", F.struct(*[c.alias(n) for n, c in order.items()]))
+    after = [F.when(F.col("_at") >= first(c), c.shard).otherwise(0) for c in cuts]
+    return placed.withColumn(name, reduce(F.greatest, after, F.lit(0)).cast("int")).drop("_at")
 
 
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
