@@ -42,7 +42,7 @@ def _frames(spark, reqs, stock):
 @given(reqs=requests, stock=stocks)
 def test_allocation_follows_rule_and_never_oversells(spark, reqs, stock):
     rows, adds, products, plain = _frames(spark, reqs, stock)
-    got = rows_of_spark(carts.allocate_stock(adds, products, hot_rows=5, chunk_seconds=600))
+    got = rows_of_spark(carts.allocate_stock(adds, products))
     assert got == sorted((tuple(norm(v) for v in r) for r in brute.allocate(rows, plain)), key=repr)
     sold = {}
     for _, _, product, q, ok, _ in got:
@@ -65,7 +65,7 @@ def test_void_after_checkout_restores_stock(spark, reqs, stock):
                                       "price_at_sale decimal(18,2)")
     changes = spark.createDataFrame([], "cart_id bigint, line_no int, quantity double, price decimal(18,2), "
                                         "deleted boolean")
-    done = checkout.checkout(checkouts, adds, changes, products, bills, hot_rows=5)
+    done = checkout.checkout(checkouts, adds, changes, products, bills)
     recorded_bills = bills.unionByName(done.new_bills)
     recorded_lines = lines.unionByName(done.new_lines)
     totals = {r.id: r.total_amount for r in recorded_bills.collect()}
