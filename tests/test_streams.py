@@ -7,6 +7,7 @@ runs it again on the same work folder.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 import tempfile
@@ -22,7 +23,8 @@ from tests.compare import assert_same, norm, rows_of_spark
 from tests.conftest import data_root
 from tillwise import streaming
 from tillwise.plans import reports, runs
-from tillwise.sources.tables import stream_table
+from tillwise.sources.tables import SCHEMAS, stream_table
+from tillwise.streaming import checkouts
 
 STATIC = ["products", "bills", "bill_lines", "cart_adds", "cart_changes", "checkouts", "void_requests",
           "stock_moves", "upload_files", "shop_profile"]
@@ -178,3 +180,67 @@ def test_added_rows_are_not_part_of_a_feed(spark, scratch):
              .trigger(availableNow=True).start())
     query.awaitTermination()
     assert spark.table("feed_rows").count() == len(brute.table(data_root("sf0.001"), "bill_lines"))
+
+
+def test_late_checkouts_revise_only_what_they_change(spark, scratch):
+    """Checkouts arrive latest first, so every batch takes stock from sales recorded before it."""
+    src = data_root("sf0.001")
+    work = tempfile.mkdtemp(prefix="run-work-", dir="/tmp")
+    feed = _feed_folder(src, "checkouts", 1, upto=0)
+    rows = pq.read_table(f"{src}/checkouts.parquet").sort_by([("ts", "descending")])
+    cuts = [0, 60, 120, rows.num_rows - 2, rows.num_rows]
+    for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
+        pq.write_table(rows.slice(a, b - a), f"{feed}/checkouts-{i}.parquet")
+        got = streaming.checkout_stream(spark, feed, work)
+    assert rows_of_spark(got) == _sorted(brute.checkout(src))
+
+    runs.checkout_run(spark, src, scratch)
+    lines = checkouts.recorded_lines(spark, work).select("sale_id", "line_no", "product_id", "quantity", "price_at_sale")
+    assert_same(rows_of_spark(lines), rows_of_spark(spark.read.parquet(f"{scratch}/bill_lines_added.parquet")), "lines")
+    stock = checkouts.stock_after_sales(spark, work, spark.read.parquet(f"{src}/products.parquet"))
+    assert_same(rows_of_spark(stock), rows_of_spark(spark.read.parquet(f"{scratch}/products.parquet")), "stock")
+    last = spark.read.parquet(f"{work}/sales").where("batch_id = 3").count()
+    assert 0 < last < got.count() / 2  # two checkouts leave most sales unwritten
+
+
+def test_voids_withdraw_what_was_counted_in_any_order(spark):
+    """Sales 1 to 4 of one day, made up for the test: voided before, with, between and after their lines."""
+    feed, work = tempfile.mkdtemp(prefix="run-feed-", dir="/tmp"), tempfile.mkdtemp(prefix="run-work-", dir="/tmp")
+    day = dt.datetime(2024, 5, 1, 12, tzinfo=dt.timezone.utc)
+    spark.createDataFrame([(i, day, None, None, None) for i in range(6)], SCHEMAS["bills"]).write.parquet(f"{feed}/bills.parquet")
+    spark.createDataFrame([(1, "Bulb", None, Decimal(2), Decimal(9), 1, 1)], SCHEMAS["products"]).write.parquet(f"{feed}/products.parquet")
+    line = lambda sale: (sale, 1, 1, 3, Decimal(10))
+
+    def arrive(name, rows, part):
+        spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(f"{feed}/{name}-{part}.parquet")
+
+    arrivals = [([], [1]), ([1, 2, 3, 4, 5, 99], [2, 2]), ([3, 4], [3]), ([3, 5], [4, 4, 1])]
+    for part, (lines, voids) in enumerate(arrivals):
+        arrive("bill_lines", [line(s) for s in lines], part)
+        arrive("void_requests", [(s, day) for s in voids], part)
+        got = [(r.lines, r.revenue, r.profit) for r in streaming.daily_revenue_stream(spark, feed, work).collect()]
+        counted = _still_counted(arrivals[:part + 1])
+        assert got == ([(counted, 30 * counted, 24 * counted)] if counted else [])
+
+
+def _still_counted(arrived):
+    voided = {s for _, voids in arrived for s in voids}
+    return sum(s not in voided and s < 6 for lines, _ in arrived for s in lines)
+
+
+def test_late_and_repeated_stock_events_change_their_own_day(spark):
+    """One product's events, made up for the test, arrive out of order and more than once."""
+    feed, work = tempfile.mkdtemp(prefix="run-feed-", dir="/tmp"), tempfile.mkdtemp(prefix="run-work-", dir="/tmp")
+    spark.createDataFrame([(1, "Bulb", None, None, None, 50, 40)], SCHEMAS["products"]).write.parquet(f"{feed}/products.parquet")
+    at = lambda day, hour: dt.datetime(2024, 5, day, hour, tzinfo=dt.timezone.utc)
+    event = lambda seq, day, hour, kind, n, late=0: (1, at(day, hour), seq, kind, n, at(day + late, 23))
+    batches = [
+        ([event(7, 7, 9, "sale", 5)], 45),
+        ([event(3, 3, 9, "set", 20), event(7, 7, 9, "sale", 5, 1)], 15),  # a late count, and a copy
+        ([event(4, 3, 12, "sale", 2, 9), event(2, 3, 8, "sale", 9, 9)], 13),  # after and before that count
+        ([event(5, 3, 11, "set", 30, 20), event(4, 3, 12, "sale", 2, 20)], 23),  # a later count of an old day
+        ([event(5, 3, 11, "set", 30, 21), event(8, 8, 9, "void", 1)], 24)]
+    for part, (rows, stock) in enumerate(batches):
+        spark.createDataFrame(rows, SCHEMAS["stock_moves"]).write.parquet(f"{feed}/stock_moves-{part}.parquet")
+        assert [tuple(r) for r in streaming.stock_stream(spark, feed, work).collect()] == [(1, stock, False, stock <= 40)]
+    assert spark.read.parquet(f"{work}/days").where("batch_id = 4").count() == 2

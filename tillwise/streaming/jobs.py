@@ -6,19 +6,17 @@ the feed files too (every ``<table>*.parquet`` file there is read as the feed).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from tillwise.operators import checkout as checkout_ops
 from tillwise.operators import imports
 from tillwise.operators.insights import names_from_ids, rank_top
 from tillwise.session import scratch_dir
 from tillwise.sources.tables import read_table, stream_table
 from tillwise.sources.uploads import decoded_headers, decoded_rows, decoded_uploads
 from tillwise.functions.text import utc_date
-from tillwise.streaming import stateful
-from tillwise.streaming.versions import before, newest, read_versions, write_version
+from tillwise.streaming.checkouts import record_checkouts, recorded_sales
+from tillwise.streaming.versions import before, latest, newest, read_all, read_versions, write_version
 
 
 IMPORTED_ROWS = ("source_path string, source_row int, name string, category string, "
@@ -56,100 +54,107 @@ def top_products_stream(spark: SparkSession, root: str, work: str | None = None,
 
 # ---------------------------------------------------------------- daily revenue
 
-_DAY_FIGURES = ["revenue", "profit", "profit_lines", "lines"]
+DAY_FIGURES = ["revenue", "profit", "profit_lines", "lines"]
+_DAY_SUMS = "sale_date date, revenue decimal(38,2), profit decimal(38,2), profit_lines bigint, lines bigint"
 
 
-def _day_figures(df: DataFrame) -> DataFrame:
-    return df.groupBy("sale_date").agg(
-        F.sum("revenue").alias("revenue"), F.sum("profit").alias("profit"),
-        F.count("profit").alias("profit_lines"), F.count(F.lit(1)).alias("lines"))
+def _changes_by_day(sales: DataFrame, bills: DataFrame) -> DataFrame:
+    """What a micro-batch changes in the figures of each day.
+
+    ``sales`` has rows of two kinds: for each sale that the batch touched its sums over the whole
+    stream, and the batch's own rows (``_new``). Their difference is what the sale stood at before.
+    """
+    total = lambda c: F.sum(F.when(~F.col("_new"), F.col(c)).otherwise(0))
+    new = lambda c: F.sum(F.when(F.col("_new"), F.coalesce(c, F.lit(0))).otherwise(0))
+    sums = sales.groupBy("sale_id").agg(
+        *[F.coalesce(total(c), F.lit(0)).alias(c) for c in (*DAY_FIGURES, "voids")],
+        *[new(c).alias(f"_{c}") for c in (*DAY_FIGURES, "voids")])
+    counted = lambda voids, value: F.when(voids > 0, 0).otherwise(value)
+    changes = sums.select("sale_id", *[
+        (counted(F.col("voids"), F.col(c))
+         - counted(F.col("voids") - F.col("_voids"), F.col(c) - F.col(f"_{c}"))).alias(c) for c in DAY_FIGURES])
+    return (bills.select(F.col("id").alias("sale_id"), utc_date("created_at").alias("sale_date"))
+            .join(changes, "sale_id").groupBy("sale_date")
+            .agg(*[F.sum(c).cast("decimal(38,2)" if c in DAY_FIGURES[:2] else "bigint").alias(c) for c in DAY_FIGURES]))
 
 
 def daily_revenue_stream(spark: SparkSession, root: str, work: str | None = None,
                          lines: DataFrame | None = None, voids: DataFrame | None = None) -> DataFrame:
     """Live revenue, profit and line count per sale day; voids withdraw their sale's lines.
 
-    Two streaming queries, both evaluated in the JVM: one keeps the figures of every
-    counted line per day (state: one row per day); the other joins counted lines with
-    the distinct voided sale ids (stream-stream join, so a void withdraws lines that
-    arrived before it and lines that arrive after it) and records the withdrawn
-    figures per micro-batch. The live figures are the first minus the sum of the second.
-
-    A void of any age counts, so the join keeps every counted line.
+    Lines and voids run through one streaming query, so a void withdraws exactly what was counted,
+    whichever files arrive while the query runs. State holds the sums of each sale and the number of
+    its voids; a void of any age counts. Each micro-batch writes by how much it changes each day,
+    and the live figures are the sums of these changes.
     """
     work = scratch_dir(spark, "daily-revenue", work)
     lines = lines if lines is not None else stream_table(spark, root, "bill_lines")
     voids = voids if voids is not None else stream_table(spark, root, "void_requests")
-    bills = read_table(spark, root, "bills").select(F.col("id").alias("sale_id"),
-                                                    utc_date("created_at").alias("sale_date"))
+    bills = read_table(spark, root, "bills")
     products = read_table(spark, root, "products").select(F.col("id").alias("_pk"), "cost_price")
     revenue = (F.col("quantity") * F.col("price_at_sale")).cast("decimal(38,2)")
     cost = F.when(F.col("_pk").isNull(), F.lit(0)).otherwise(F.col("cost_price"))
-    counted = (lines.join(bills, "sale_id")
-               .join(products, F.col("product_id") == F.col("_pk"), "left")
-               .select("sale_id", "sale_date", revenue.alias("revenue"),
-                       (revenue - (F.col("quantity") * cost).cast("decimal(38,2)")).alias("profit")))
-
-    def publish_totals(batch: DataFrame, batch_id: int) -> None:
-        write_version(batch, f"{work}/counted", batch_id)
+    profit = (revenue - (F.col("quantity") * cost).cast("decimal(38,2)")).cast("decimal(38,2)")
+    one, none, money = F.lit(1).cast("bigint"), F.lit(0).cast("bigint"), F.lit(0).cast("decimal(38,2)")
+    rows = (lines.join(products, F.col("product_id") == F.col("_pk"), "left")
+            .select("sale_id", revenue.alias("revenue"), profit.alias("profit"),
+                    F.when(profit.isNotNull(), one).otherwise(none).alias("profit_lines"), one.alias("lines"), none.alias("voids"))
+            .union(voids.select("sale_id", money, money, none, none, one)))
+    sums = rows.groupBy("sale_id").agg(*[F.sum(c).alias(c) for c in (*DAY_FIGURES, "voids")])
+    both = sums.withColumn("_new", F.lit(False)).union(rows.withColumn("_new", F.lit(True)))
 
-    _drain(_day_figures(counted), publish_totals, f"{work}/counted-query", "complete")
-
-    withdrawn = counted.join(voids.select("sale_id").dropDuplicates(["sale_id"]), "sale_id")
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        write_version(_changes_by_day(batch, bills), f"{work}/changes", batch_id)
 
-    def publish_withdrawn(batch: DataFrame, batch_id: int) -> None:
-        write_version(_day_figures(batch), f"{work}/withdrawn", batch_id)
+    _drain(both, publish, work, "update")
+    days = (read_all(spark, f"{work}/changes", _DAY_SUMS).groupBy("sale_date")
+            .agg(*[F.sum(c).alias(c) for c in DAY_FIGURES]).where("lines > 0"))
+    return days.select("sale_date", F.col("revenue").cast("decimal(38,2)").alias("revenue"),
+                       F.when(F.col("profit_lines") > 0, F.col("profit")).cast("decimal(38,2)").alias("profit"),
+                       F.col("lines").cast("bigint").alias("lines"))
 
-    _drain(withdrawn, publish_withdrawn, f"{work}/withdrawn-query")
 
-    schema = "sale_date date, revenue decimal(38,2), profit decimal(38,2), profit_lines bigint, lines bigint"
-    counted_days = read_versions(spark, f"{work}/counted", schema)
-    if counted_days is None:
-        return spark.createDataFrame([], "sale_date date, revenue decimal(38,2), profit decimal(38,2), lines bigint")
-    current = newest(counted_days)
-    withdrawn = read_versions(spark, f"{work}/withdrawn", schema)
-    if withdrawn is not None:
-        negated = withdrawn.drop("batch_id").select("sale_date", *[(-F.col(c)).alias(c) for c in _DAY_FIGURES])
-        current = current.unionByName(negated)
-    merged = current.groupBy("sale_date").agg(*[F.sum(c).alias(c) for c in _DAY_FIGURES])
-    return (merged.filter(F.col("lines") > 0)
-            .select("sale_date", F.col("revenue").cast("decimal(38,2)").alias("revenue"),
-                    F.when(F.col("profit_lines") > 0, F.col("profit")).cast("decimal(38,2)").alias("profit"),
-                    F.col("lines").cast("bigint").alias("lines")))
+# ---------------------------------------------------------------- live stock
 
+def _day_sums(days: DataFrame) -> DataFrame:
+    """Per product and day the last count (null without one) and the units added or taken after it."""
+    start = F.struct(F.lit(None).cast("bigint").alias("counted"), F.lit(0).cast("bigint").alias("change"))
+    step = lambda day, event: F.struct(
+        F.coalesce(event["counted"], day["counted"]).alias("counted"),
+        F.when(event["counted"].isNotNull(), 0).otherwise(day["change"] + event["change"]).alias("change"))
+    return days.select("product_id", "day", F.aggregate(F.array_sort("events"), start, step).alias("_sums")).select(
+        "product_id", "day", "_sums.*")
 
-# ---------------------------------------------------------------- live stock
 
 def stock_stream(spark: SparkSession, root: str, work: str | None = None,
                  moves: DataFrame | None = None, threshold: int = 3) -> DataFrame:
     """Live stock per product from sales, voids and counts, with low-stock and reorder flags.
 
-    Per-product state keeps the latest count and the changes after it, so late events
-    of any age give the same balance as in-order arrival. Each micro-batch publishes
-    the balances of the products it touched; the newest balance per product wins.
+    State is kept per product and day. An event of any age reads and changes the state of its own day
+    only, where copies of it are recognised. Each micro-batch writes the touched days as sums: the
+    last count and the change after it. A product's stock is its last count plus the changes of the
+    days since, so it is read from one short row per day.
     """
     work = scratch_dir(spark, "stock", work)
     moves = moves if moves is not None else stream_table(spark, root, "stock_moves")
     products = read_table(spark, root, "products")
-    opening = products.select(F.col("id").alias("_pk"), F.col("current_stock").alias("_stock"))
-    events = (moves.join(opening, F.col("product_id") == F.col("_pk"), "left")
-              .select("product_id", F.unix_micros("ts").alias("ts_us"), "seq", "kind", "quantity",
-                      F.unix_micros("recorded_at").alias("recorded_us"),
-                      F.coalesce("_stock", F.lit(0)).cast("bigint").alias("opening")))
-    balances = events.groupBy("product_id").applyInPandasWithState(
-        stateful.live_stock, stateful.STOCK_OUT, stateful.STOCK_STATE, "append", GroupStateTimeout.NoTimeout)
-    base = f"{work}/balances"
+    quantity, kind = F.col("quantity"), F.col("kind")
+    event = F.struct("ts", "seq", F.when(kind == "set", quantity).alias("counted"),
+                     F.when(kind == "sale", -quantity).when(kind == "void", quantity).otherwise(0).alias("change"))
+    days = moves.groupBy("product_id", utc_date("ts").alias("day")).agg(F.collect_set(event).alias("events"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        write_version(batch, base, batch_id)
-
-    _drain(balances, publish, work)
-    versions = read_versions(spark, base, "product_id bigint, stock bigint")
-    if versions is None:
-        return spark.createDataFrame([], "product_id bigint, stock bigint, last_units boolean, reorder boolean")
-    latest = versions.groupBy("product_id").agg(F.max_by("stock", "batch_id").alias("stock"))
-    levels = products.select(F.col("id").alias("product_id"), "min_stock_level")
-    return (latest.join(levels, "product_id", "left")
+        write_version(_day_sums(batch), f"{work}/days", batch_id)
+
+    _drain(days, publish, work, "update")
+    sums = latest(read_all(spark, f"{work}/days", "product_id bigint, day date, counted bigint, change bigint"),
+                  "product_id", "day")
+    last_count = F.max(F.when(F.col("counted").isNotNull(), F.col("day"))).over(Window.partitionBy("product_id"))
+    stock = (sums.withColumn("_last", last_count).where("_last is null or day >= _last").groupBy("product_id")
+             .agg(F.max("counted").alias("_counted"), F.sum("change").alias("_change")))
+    known = products.select(F.col("id").alias("product_id"), "current_stock", "min_stock_level")
+    return (stock.join(known, "product_id", "left")
+            .withColumn("stock", F.coalesce("_counted", "current_stock", F.lit(0)) + F.col("_change"))
             .select("product_id", "stock",
                     ((F.col("stock") > 0) & (F.col("stock") <= threshold)).alias("last_units"),
                     F.coalesce(F.col("stock") <= F.col("min_stock_level"), F.lit(False)).alias("reorder")))
@@ -159,41 +164,16 @@ def stock_stream(spark: SparkSession, root: str, work: str | None = None,
 
 def checkout_stream(spark: SparkSession, root: str, work: str | None = None,
                     checkouts: DataFrame | None = None) -> DataFrame:
-    """Record sales continuously as checkout events arrive.
+    """Record sales continuously as checkout events arrive; the result equals one run over all of them.
 
-    Stock is allocated across carts in add-time order, so a late checkout can change
-    which adds of other carts fit. To stay equal to the batch run whatever the arrival
-    order, every micro-batch adds its checkout rows to the stored feed and re-derives
-    the recorded sales, lines and stock from the whole feed; each version replaces the
-    previous one. A restart resumes from the checkpoint and rewrites the same version.
+    A micro-batch decides and writes only what its checkouts change (see ``record_checkouts``).
+    ``recorded_lines`` and ``stock_after_sales`` read the lines and the stock from the same ``work`` folder.
     """
     work = scratch_dir(spark, "checkout", work)
     checkouts = checkouts if checkouts is not None else stream_table(spark, root, "checkouts")
-    def t(name: str) -> DataFrame:
-        return read_table(spark, root, name)
-
-    feed_base = f"{work}/feed"
-    feed_schema = "cart_id bigint, ts timestamp, customer_phone string, payment_mode string"
-
-    def record(batch: DataFrame, batch_id: int) -> None:
-        write_version(batch.select("cart_id", "ts", "customer_phone", "payment_mode"), feed_base, batch_id)
-        feed = read_versions(spark, feed_base, feed_schema).filter(F.col("batch_id") <= batch_id).drop("batch_id")
-        bills, products = t("bills"), t("products")
-        allocated = checkout_ops.allocated_lines(feed, t("cart_adds"), products, bills)
-        write_version(allocated, f"{work}/allocated", batch_id)
-        allocated = read_versions(spark, f"{work}/allocated").filter(F.col("batch_id") == batch_id).drop("batch_id")
-        done = checkout_ops.record_sales(checkout_ops.checkout_headers(feed, bills), allocated,
-                                         t("cart_changes"), products)
-        write_version(done.sales, f"{work}/sales", batch_id)
-        write_version(done.new_lines, f"{work}/lines", batch_id)
-        write_version(done.products, f"{work}/products", batch_id)
-
-    _drain(checkouts, record, work)
-    versions = read_versions(spark, f"{work}/sales")
-    if versions is None:
-        return checkout_ops.checkout(spark.createDataFrame([], feed_schema), t("cart_adds"), t("cart_changes"),
-                                     t("products"), t("bills")).sales
-    return newest(versions)
+    _drain(checkouts, lambda batch, batch_id: record_checkouts(
+        batch, batch_id, lambda name: read_table(spark, root, name), work), work)
+    return recorded_sales(spark, work)
 
 
 # ---------------------------------------------------------------- catalog uploads
