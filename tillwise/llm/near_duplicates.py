@@ -9,9 +9,10 @@ most false candidates go before their full sets are compared.
 
 In each band bucket one document leads and the others look at it; each is then compared in full
 with the most similar of its leaders. Confirmed links join components. This goes on with other
-leaders until few new links turn up, and then all pairs of a bucket that are still in different
-components are compared. A large group of near copies so costs a few comparisons per document
-instead of one per pair, and no candidate pair is left out.
+leaders until few new links turn up, and then the pairs of a bucket that are still in different
+components are compared. Shingles that only one of the remaining documents has can't be shared, which
+rules out most pairs of a large group of near copies by their numbers alone. So such a group costs a few
+comparisons per document instead of one per pair, and no pair that could be linked is left out.
 """
 
 from __future__ import annotations
@@ -36,6 +37,8 @@ BANDS, BAND_VALUES = 40, 5
 #: Sketches hold one MinHash value for each of 512 bins of shingles, folded into 1,024 bits.
 SKETCH_BINS, SKETCH_WORDS = 512, 16
 SKETCH_BITS = 64 * SKETCH_WORDS
+#: Characters that are hashed at once, and parts into which the copies of one text are dealt.
+BLOCK_CHARS, COPY_PARTS = 250_000, 32
 #: Most document ids, and most shingles of compared sets, that are broadcast; 8 bytes each.
 BROADCAST_IDS = BROADCAST_SHINGLES = 4_000_000
 
@@ -85,7 +88,7 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     count = BANDS * BAND_VALUES
     keys = mix(np.arange(1, 2 * count + 1, dtype=np.uint64)).astype(np.uint32)
     flips, factors = keys[:count], keys[count:] | np.uint32(1)
-    for batch, texts in text_blocks(batches):
+    for batch, texts in text_blocks(batches, chars=BLOCK_CHARS):
         values, at = shingle_sets(texts)
         n = np.diff(at)
         some = np.flatnonzero(n)
@@ -108,7 +111,7 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch, texts in text_blocks(batches):
+    for batch, texts in text_blocks(batches, chars=BLOCK_CHARS):
         values, at = shingle_sets(texts)
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), pa.ListArray.from_arrays(at.astype(np.int32), pa.array(values.view(np.int64)))],
@@ -149,6 +152,27 @@ def _alike() -> Column:
     return _differing("p", "q") <= F.greatest("m", "n")
 
 
+def _sharable(sets: DataFrame) -> DataFrame:
+    """For each document its number of shingles ``size`` and how many of them others have too, ``common``.
+
+    Of several texts under one id the smallest size counts, and all shingles as common.
+    """
+    alone = (sets.select("doc_id", F.explode("shingles").alias("shingle")).groupBy("shingle")
+             .agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("_last")).where("doc_id = _last")
+             .groupBy("doc_id").agg(F.count("*").alias("alone")))
+    size = F.size("shingles")
+    return (sets.groupBy("doc_id").agg(F.min(size).alias("size"), F.max(size).alias("most_shingles"), F.count("*").alias("texts"))
+            .join(alone, "doc_id", "left")
+            .select("doc_id", "size", (F.col("most_shingles") - F.when(F.col("texts") == 1, F.coalesce("alone", F.lit(0)))
+                                       .otherwise(0)).alias("common")))
+
+
+def _may_link(size_a: str, common_a: str, size_b: str, common_b: str) -> Column:
+    """Whether two sets would reach the similarity if the smaller number of common shingles were all shared."""
+    most = F.least(common_a, common_b)
+    return most * 100 >= (F.col(size_a) + F.col(size_b) - most) * round(100 * SIMILARITY)
+
+
 def _undecided(members: DataFrame, found: DataFrame) -> DataFrame:
     """``members`` of buckets that hold several components, with their component."""
     labelled = (members.join(found, F.col("doc_id") == F.col("node"), "left")
@@ -189,8 +213,11 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     classes = (signed.where("n_shingles > 0 and doc_id is not null").groupBy("set_hash", "set_hash2")
                .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("_last")).where("first <> _last")
                .drop("_last"))
-    placed = (signed.select("doc_id", "n_shingles", "set_hash", "set_hash2")
-              .join(classes, ["set_hash", "set_hash2"], "left")
+    # One text may have very many copies, so they are dealt out and their class goes to every part.
+    classes = classes.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(COPY_PARTS - 1))))
+    placed = (signed.select("doc_id", "n_shingles", "set_hash", "set_hash2",
+                            F.pmod(F.xxhash64("doc_id"), F.lit(COPY_PARTS)).cast("int").alias("part"))
+              .join(classes, ["set_hash", "set_hash2", "part"], "left")
               .select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("first", "doc_id"))
                       .otherwise(F.col("doc_id")).alias("first")).checkpoint(eager=True))
     copies = placed.where("first <> doc_id").select("doc_id")
@@ -220,7 +247,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
                  .join(b, "b").join(a, "a").where(_alike()).withColumn("differ", _differing("p", "q"))
                  .groupBy("doc_id").agg(F.min(F.struct("differ", "a", "b")).alias("best"))
                  .select("best.a", "best.b").distinct().checkpoint(eager=True))
-        confirmed = _confirmed(pairs, _full_sets(texts, pairs)).checkpoint(eager=True)
+        paired = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
+        confirmed = _confirmed(pairs, _full_sets(texts, paired)).checkpoint(eager=True)
         links, tried = contract(links.union(confirmed)), tried.union(pairs)
         last = confirmed.count() * 10 <= pairs.count()
         # Labels of one round may still split a component, which costs comparisons but no links.
@@ -230,15 +258,20 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         if last:
             break
 
-    # All candidates that are still in different components, so that none is left out.
-    open_ = labelled.join(sketches, "doc_id").select("doc_id", "bucket", "component", "most", "sketch")
-    left = open_.toDF("a", "bucket", "_a", "m", "p")
-    right = open_.toDF("b", "bucket", "_b", "n", "q")
+    # The candidates that are still in different components, so that none is left out. Each pair
+    # comes from the first bucket that it shares.
+    sets = _full_sets(texts, labelled)
+    open_ = (labelled.join(labelled.groupBy("doc_id").agg(F.collect_set("bucket").alias("buckets")), "doc_id")
+             .join(_sharable(sets), "doc_id").join(sketches, "doc_id")
+             .select("doc_id", "bucket", "component", "size", "common", "buckets", "most", "sketch"))
+    left = open_.toDF("a", "bucket", "_a", "size_a", "common_a", "buckets_a", "m", "p")
+    right = open_.toDF("b", "bucket", "_b", "size_b", "common_b", "buckets_b", "n", "q")
     rest = (left.join(right, (left["bucket"] == right["bucket"]) & (F.col("_a") < F.col("_b"))
-                      & _alike())
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+                      & _may_link("size_a", "common_a", "size_b", "common_b") & _alike()
+                      & (F.array_min(F.array_intersect("buckets_a", "buckets_b")) == left["bucket"]))
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
             .join(tried, ["a", "b"], "left_anti").checkpoint(eager=True))
-    bridges = _confirmed(rest, _full_sets(texts, rest)).checkpoint(eager=True)
+    bridges = _confirmed(rest, sets).checkpoint(eager=True)
 
     final = found if bridges.isEmpty() else components(links.union(bridges))
     return (placed.join(final, F.col("first") == F.col("node"), "left")
@@ -246,9 +279,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
 
 
-def _full_sets(texts: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Shingle sets of the documents in ``pairs``, computed anew from their texts."""
-    ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct().checkpoint(eager=True)
+def _full_sets(texts: DataFrame, documents: DataFrame) -> DataFrame:
+    """Shingle sets of the ``documents``, computed anew from their texts."""
+    ids = documents.select("doc_id").distinct().checkpoint(eager=True)
     if ids.count() <= BROADCAST_IDS:  # 8 bytes each; beyond that the texts are joined by shuffling
         ids = F.broadcast(ids)
     return (texts.join(ids, "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, shingles array<long>")
