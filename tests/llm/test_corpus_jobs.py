@@ -263,3 +263,35 @@ def test_odd_and_empty_tables(spark, odd_docs):
         assert sharding.shard_documents(docs).count() == n
         assert language.identify(docs, language.fit_languages(docs)).count() == n
         assert fingerprints.with_next(docs.select("doc_id", "text")).where("not ahead").count() == n
+
+
+def test_short_benchmark_items_must_agree_in_all_words(spark):
+    items = [_prose(60 + n, n) for n in (9, 10, 11, 12)]
+    texts = [f"{_prose(k, 30)} {item} {_prose(k + 9, 30)}" for k, item in enumerate(items)]
+    texts += [t.replace(item.split()[4], "other") for t, item in zip(texts, items)] + [items[1]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = decontamination.benchmark_overlaps(docs, benchmark).collect()
+    assert sorted((r.doc_id, r.item_id, r.start, r.equal_words) for r in found) == [
+        (1, 1, 30, 10), (2, 2, 30, 11), (3, 3, 30, 12), (8, 1, 0, 10)]
+
+
+def test_a_passage_repeated_ten_thousand_times(spark):
+    item = _prose(1, 15)
+    docs = spark.createDataFrame([(1, f"{_prose(2, 5)} " + f"{item} " * 10_000)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    found = decontamination.benchmark_overlaps(docs, benchmark).collect()
+    assert [(r.item_id, r.equal_words, r.agreement) for r in found] == [(1, 15, 1.0)]
+
+
+def test_edited_texts_take_the_next_document_by_exact_id(spark, scratch):
+    """Ids beyond 2**53 differ by less than a double tells apart."""
+    texts = [None, "", "ß" * 7, "long " * 60_000] + [_prose(k, 20) for k in range(60)]
+    ids = [2**60 + i * 17 % 64 for i in range(64)]
+    spark.createDataFrame(list(zip(ids, texts)), "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    got = {r.doc_id: r for r in fingerprints.document_fingerprints(spark, scratch).collect()}
+    ordered = sorted(zip(ids, (t or "" for t in texts)))
+    assert len(got) == 64
+    for (key, text), (_, after) in zip(ordered, ordered[1:] + ordered[:1]):
+        edited = text[:len(text) - len(text) // 2] + after[:len(text) // 2]
+        assert (got[key].n_chars, got[key].edited_sha256) == (len(text), hashlib.sha256(edited.encode()).hexdigest())

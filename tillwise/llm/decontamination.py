@@ -21,11 +21,14 @@ from pyspark.sql import functions as F
 #: within the limits below, wherever its replaced words stand, and nearly all longer ones.
 MASKS = ("1101010011", "1011001101", "1110000111", "1101001110")
 SPAN = 10
-#: An overlap has at least so many equal words, and they are at least this share of its words.
+#: An overlap has at least so many equal words, and they are at least this share of its words. An item
+#: that is shorter must agree in all its words.
 EQUAL_WORDS = 12
 AGREEMENT = 0.8
 #: Equal words of a ten-word window that counts when an item is found in several parts.
 PART_WORDS = 7
+#: Hits are compared in groups of those within so many words of a document.
+STRETCH_WORDS = 10_000
 #: Seeds broadcast at once.
 BLOCK_SEEDS = 500_000
 
@@ -49,18 +52,23 @@ def _windows(rows: DataFrame, sequence: str, at: str) -> DataFrame:
             .select("key", at, F.explode(seeds).alias("seed")))
 
 
+def _least_equal() -> Column:
+    return F.least(F.lit(EQUAL_WORDS), F.size("item"))
+
+
 def _enough(equal: Column, size: Column) -> Column:
-    return (equal >= EQUAL_WORDS) & (F.try_divide(equal, size) >= AGREEMENT)
+    return (equal >= _least_equal()) & (F.try_divide(equal, size) >= AGREEMENT)
 
 
 def _compared(aligned: DataFrame) -> DataFrame:
     """``aligned`` (``words``, ``item``, ``shift``) with the largest overlap as ``best``, if there is one.
 
-    Word k of the item is held against word k + ``shift`` of the document. An overlap is a stretch
+    Word k of the item is held against word k + ``shift`` of the document; ``words`` holds the document's
+    words from ``shift`` on, or from 0 if the item begins before the document. An overlap is a stretch
     of the item, up to all of it, or all its windows that mostly agree, taken together.
     """
     size = F.size("item")
-    differs = lambda k: ~F.coalesce(F.get("words", F.col("shift") + k) == F.get("item", k), F.lit(False))
+    differs = lambda k: ~F.coalesce(F.get("words", F.least(F.col("shift"), F.lit(0)) + k) == F.get("item", k), F.lit(False))
     # A stretch lies between two breaks: different words or the ends of the item. Each break has
     # the number of equal words before it; of breaks with the same number the first is the largest.
     breaks = F.transform(F.concat(F.array(F.lit(-1)), F.col("different"), F.array(size)),
@@ -84,7 +92,7 @@ def _compared(aligned: DataFrame) -> DataFrame:
     overlaps = F.concat(F.flatten(F.transform("breaks", stretch)),
                         F.filter(F.array(parts), lambda x: _enough(x["equal_words"], F.size("covered"))))
     return (aligned.withColumn("different", F.filter(F.sequence(F.lit(0), size - 1), differs))
-            .where(size - F.size("different") >= EQUAL_WORDS)
+            .where(size - F.size("different") >= _least_equal())
             .withColumns({"breaks": breaks, "covered": covered}).withColumn("best", F.array_max(overlaps)))
 
 
@@ -111,10 +119,14 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id
                 .select(F.col("key").alias("doc"), "passage", (F.col("position") - F.col("at")).alias("shift")).distinct()
                 .join(F.broadcast(items.where(own("key")).withColumnRenamed("key", "passage")), "passage"))
 
-    # Gathered by document, so that a text is cut into words once for all its hits.
+    # Gathered by stretch of a document, so that a text is cut into words once for many hits.
     found = (reduce(DataFrame.union, [hits(block) for block in range(blocks)])
-             .groupBy("doc").agg(F.collect_list(F.struct("item_id", "item", "shift")).alias("hits")))
-    aligned = texts.join(found, "doc").select("key", words("text").alias("words"), "hits").select("key", "words", F.inline("hits"))
+             .groupBy("doc", F.floor(F.col("shift") / STRETCH_WORDS).alias("stretch"))
+             .agg(F.collect_list(F.struct("item_id", "item", "shift")).alias("hits")))
+    beside = lambda hit: F.struct(hit["item_id"].alias("item_id"), hit["item"].alias("item"), hit["shift"].alias("shift"),
+                                  F.slice("words", F.greatest(hit["shift"], F.lit(0)) + 1, F.size(hit["item"])).alias("words"))
+    aligned = (texts.join(found, "doc").select("key", words("text").alias("words"), "hits")
+               .select("key", F.inline(F.transform("hits", beside))))
     return (_compared(aligned).where("best is not null").groupBy("key", "item_id").agg(F.max("best").alias("best"))
             .select(F.col("key").alias(key), "item_id", "best.start", "best.equal_words", "best.agreement"))
 

@@ -104,9 +104,10 @@ def with_next(docs: DataFrame) -> DataFrame:
     ``ahead`` (true for the copies) lead the order. Null ids come first.
     """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ids = docs.withColumn("place", F.coalesce(F.col("doc_id").cast("double"), F.lit(-1e300)))
-    cuts = ids.agg(F.percentile_approx("place", [k / (4 * parts) for k in range(1, 4 * parts)], 40 * parts)).first()[0]
-    split = Bucketizer(splits=[-np.inf, *sorted(set(cuts or [0.0])), np.inf], inputCol="place", outputCol="run")
+    # Runs are cut at rounded ids, which keeps their order; within and between runs exact ids count.
+    ids = docs.withColumn("place", F.coalesce("doc_id", F.lit(-2**63))).withColumn("rounded", F.col("place").cast("double"))
+    cuts = ids.agg(F.percentile_approx("rounded", [k / (4 * parts) for k in range(1, 4 * parts)], 40 * parts)).first()[0]
+    split = Bucketizer(splits=[-np.inf, *sorted(set(cuts or [0.0])), np.inf], inputCol="rounded", outputCol="run")
     ids = split.transform(ids)
     order = Window.orderBy("run")  # one row per run
     firsts = (ids.groupBy("run").agg(F.min("place").alias("place"))
