@@ -42,6 +42,8 @@ PREFIXES = (4, 5, 6, 7, 8)
 #: Labelled texts that a feature must outweigh before it counts as evidence.
 CAUTION = 3.0
 WORDS_JUDGED = 3
+#: Characters scored at once; more take more memory and save no time.
+SCORED_CHARS = 250_000
 
 
 class Restorer:
@@ -239,7 +241,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", na
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            parts = text_blocks([pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"])])
+            parts = text_blocks([pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"])], chars=SCORED_CHARS)
             yield pd.Series(np.concatenate([model.score(part) for _, part in parts] or [np.empty(0)]))
     return docs.withColumn(name, score(F.col(text)))
 
