@@ -8,7 +8,7 @@ sketches differ estimates high similarities closely, and almost exactly for shor
 most false candidates go before their full sets are compared.
 
 In each band bucket one document leads and the others look at it; each is then compared in full
-with the most similar of its leaders. Confirmed links join components. This goes on with other
+with the leader of most of its buckets. Confirmed links join components. This goes on with other
 leaders until few new links turn up, and then the pairs of a bucket that are still in different
 components are compared. Shingles that only one of the remaining documents has can't be shared, which
 rules out most pairs of a large group of near copies by their numbers alone. So such a group costs a few
@@ -237,19 +237,19 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     links = tried = members.sparkSession.createDataFrame([], "a long, b long")
     labelled = members.withColumn("component", F.col("doc_id"))
     for turn in itertools.count():
-        # In every bucket one document, another each time, meets those of other components. Of
-        # the leaders it meets so, each document is compared with the one most like it.
+        # In every bucket one document, another each time, meets those of other components. Of the leaders
+        # it meets so, each document is compared with the one that it shares most buckets with.
         leaders = labelled.groupBy("bucket").agg(F.min(F.struct(
             F.xxhash64("doc_id", F.lit(turn)), "doc_id", "component")).alias("leader"))
-        pairs = (labelled.join(leaders, "bucket").where("component <> leader.component")
-                 .select(F.least("doc_id", "leader.doc_id").alias("a"), F.greatest("doc_id", "leader.doc_id").alias("b"),
-                         "doc_id").distinct().join(tried, ["a", "b"], "left_anti")
-                 .join(b, "b").join(a, "a").where(_alike()).withColumn("differ", _differing("p", "q"))
-                 .groupBy("doc_id").agg(F.min(F.struct("differ", "a", "b")).alias("best"))
-                 .select("best.a", "best.b").distinct().checkpoint(eager=True))
+        met = (labelled.join(leaders, "bucket").where("component <> leader.component")
+               .groupBy("doc_id", F.least("doc_id", "leader.doc_id").alias("a"), F.greatest("doc_id", "leader.doc_id").alias("b"))
+               .agg(F.count("*").alias("shared")).join(tried, ["a", "b"], "left_anti")
+               .groupBy("doc_id").agg(F.max(F.struct("shared", "a", "b")).alias("best"))
+               .select("best.a", "best.b").distinct().checkpoint(eager=True))
+        pairs = met.join(b, "b").join(a, "a").where(_alike()).select("a", "b").checkpoint(eager=True)
         paired = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
         confirmed = _confirmed(pairs, _full_sets(texts, paired)).checkpoint(eager=True)
-        links, tried = contract(links.union(confirmed)), tried.union(pairs)
+        links, tried = contract(links.union(confirmed)), tried.union(met)
         last = confirmed.count() * 10 <= pairs.count()
         # Labels of one round may still split a component, which costs comparisons but no links.
         found = components(links).checkpoint(eager=True) if last else (
