@@ -3,10 +3,17 @@
 Tables are Parquet datasets named ``<name>.parquet`` under one root folder, either a
 single file or a folder of part files (which is what the write jobs produce), so a
 job's output folder can be read back as the next job's input.
+
+Jobs that change tables write change folders: added rows, ids of removed sales, or whole
+tables. A list in ``<root>/changes.parquet`` names the folders that belong to the shop, in order,
+and ``read_table`` applies them. A folder enters the list in one step, after all its tables are
+written, so a run that broke off leaves no trace in the tables. One run at a time may add to it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,9 +51,9 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one table with its declared schema (column pruning and filters reach the scan)."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+def read_table(spark: SparkSession, root: str, name: str, changes: Sequence[str] = ()) -> DataFrame:
+    """One table with its declared schema, as of the shop's kept changes and then ``changes``."""
+    return read_with_changes(spark, root, name, [*kept_changes(spark, root), *changes])
 
 
 # Sales tables and the column that holds the sale id, for removals written by void runs.
@@ -62,22 +69,35 @@ def _read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame |
         return None
 
 
-def read_with_changes(spark: SparkSession, root: str, name: str, changes: list[str]) -> DataFrame:
-    """A table as of ``root`` plus change folders written, in this order, by checkout and void
-    runs with ``history=False``.
+_KEPT = "number bigint, folders array<string>"
+
+
+def kept_changes(spark: SparkSession, root: str) -> list[str]:
+    """Change folders that belong to the shop's tables, in order; a few names per run."""
+    runs = _read_if_present(spark, table_path(root, "changes"), _KEPT)
+    return [] if runs is None else [folder for run in sorted(runs.collect()) for folder in run.folders]
+
 
-    For each change folder in turn, its added rows (``<name>_added``) are appended and,
-    for the sales tables, the sales listed in its ``voided_sales`` are removed.
-    Products are written whole by every run, so the last change folder holding them wins.
+def keep_changes(spark: SparkSession, root: str, folders: Sequence[str]) -> None:
+    """Make change folders part of the shop's tables: every later job over ``root`` reads them."""
+    runs = _read_if_present(spark, table_path(root, "changes"), _KEPT)
+    number = 1 if runs is None else runs.count() + 1
+    spark.createDataFrame([(number, list(folders))], _KEPT).write.mode("append").parquet(table_path(root, "changes"))
+
+
+def read_with_changes(spark: SparkSession, root: str, name: str, changes: Sequence[str]) -> DataFrame:
+    """A table as of ``root`` plus change folders, in this order.
+
+    The last folder that holds the whole table replaces what was before. Of the folders behind it, the
+    added rows (``<name>_added``) are appended and, for the sales tables, the sales listed in
+    ``voided_sales`` are removed.
     """
-    if name == "products":
-        for change in reversed(changes):
-            whole = _read_if_present(spark, table_path(change, name), SCHEMAS[name])
-            if whole is not None:
-                return whole
-        return read_table(spark, root, name)
-    df = read_table(spark, root, name)
-    for change in changes:
+    whole, start = None, len(changes)
+    while whole is None and start:
+        whole = _read_if_present(spark, table_path(changes[start - 1], name), SCHEMAS[name])
+        start -= whole is None
+    df = whole if whole is not None else spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    for change in changes[start:]:
         added = _read_if_present(spark, table_path(change, f"{name}_added"), SCHEMAS[name])
         if added is not None:
             df = df.unionByName(added)
@@ -89,6 +109,15 @@ def read_with_changes(spark: SparkSession, root: str, name: str, changes: list[s
     return df
 
 
+def read_handled(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Rows of a request table that kept runs have handled (``<name>_handled`` in their folders)."""
+    found = spark.createDataFrame([], SCHEMAS[name])
+    for change in kept_changes(spark, root):
+        rows = _read_if_present(spark, table_path(change, f"{name}_handled"), SCHEMAS[name])
+        found = found if rows is None else found.union(rows)
+    return found
+
+
 def stream_table(spark: SparkSession, root: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read one table as a file stream: ``<name>.parquet`` and ``<name>-*.parquet`` under ``root``.
