@@ -208,9 +208,12 @@ def test_tool_calls_are_linked_checked_and_ordered(spark):
                                     "conv_id long, turn int, call_id string, content string")
     tools = spark.sql("select 'add' tool, array(named_struct('name','x','type','number','required',true), "
                       "named_struct('name','y','type','integer','required',true)) parameters")
-    got = {(r.conv_id, r.call_id): r for r in tool_calls.link_tool_calls(calls, results, tools).collect()}
+    found = tool_calls.link_tool_calls(calls, results, tools).orderBy("result_turn").collect()
+    again = found.pop()
+    got = {(r.conv_id, r.call_id): r for r in found}
     assert got[1, "a"].message == '{"arguments":{"x":1,"y":2},"id":"a","name":"add","result":"3"}'
-    assert (got[1, "a"].problems, got[1, "a"].level) == (["repeated result"], 0)
+    assert (got[1, "a"].problems, got[1, "a"].level) == ([], 0)
+    assert (again.call_id, again.result_turn, again.problems) == ("a", 8, ["repeated result"]) and '"again"' in again.message
     assert got[1, "b"].problems == ["x is no number", "missing y", "unknown z"] and got[1, "b"].level == 1
     assert '"z":{"a":2,"b":1}' in got[1, "b"].message
     assert got[1, "c"].level == 2 and "arguments are no JSON object" in got[1, "c"].problems
@@ -295,3 +298,26 @@ def test_edited_texts_take_the_next_document_by_exact_id(spark, scratch):
     for (key, text), (_, after) in zip(ordered, ordered[1:] + ordered[:1]):
         edited = text[:len(text) - len(text) // 2] + after[:len(text) // 2]
         assert (got[key].n_chars, got[key].edited_sha256) == (len(text), hashlib.sha256(edited.encode()).hexdigest())
+
+
+def test_reused_call_identifiers_keep_every_call_and_result(spark):
+    """A chat, made up for the test, that numbers its calls from 0 again in every turn."""
+    pick = random.Random(8)
+    calls, results, expected, last = [], [], [], {}
+    for turn in range(0, 400, 4):
+        for n in range(pick.randint(1, 3)):
+            needs = f"call_{n - 1}" if n else None
+            calls.append((1, turn + n, f"call_{n}", "t", '{"v":%d}' % (turn + n), needs))
+            last[n] = last.get(n, 0) + 1
+            answered = pick.random() < 0.8
+            if answered:
+                results.append((1, turn + 3, f"call_{n}", f"r{turn + n}"))
+            text = '{"arguments":{"v":%d},"id":"call_%d","name":"t"' % (turn + n, n)
+            expected.append((f"call_{n}", last[n], n, text + (',"result":"r%d"}' % (turn + n) if answered else "}")))
+    pick.shuffle(calls)
+    tools = spark.sql("select 't' tool, array(named_struct('name','v','type','integer','required',true)) parameters")
+    args = (spark.createDataFrame(calls, "conv_id long, turn int, call_id string, tool string, arguments string, needs string"),
+            spark.createDataFrame(results, "conv_id long, turn int, call_id string, content string"))
+    got = tool_calls.link_tool_calls(*args, tools).collect()
+    assert sorted((r.call_id, r.use, r.level, r.message) for r in got) == sorted(expected)
+    assert tool_calls.link_tool_calls(*(a.limit(0) for a in args), tools).collect() == []

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 _KEY = ["conv_id", "call_id"]
@@ -67,38 +67,72 @@ def argument_problems(arguments: Column, parameters: Column) -> Column:
                                 F.transform(F.array_sort(unknown), lambda n: F.concat(F.lit("unknown "), n)))))
 
 
+def _in_turn_order(*order: str) -> WindowSpec:
+    """All rows of an identifier up to the current one."""
+    return Window.partitionBy(*_KEY).orderBy("turn", "kind", *order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def number_calls(calls: DataFrame, results: DataFrame) -> DataFrame:
+    """Calls (``kind`` 0) and results (1) with the number ``use`` of the call that they belong to.
+
+    Chats may use an identifier again. Its calls are then numbered from 1 by turn, and a result belongs
+    to the last call before it, or to the first one when there is none before it.
+    """
+    known = lambda rows: rows.where("conv_id is not null and call_id is not null")
+    text = lambda value: F.lit(value).cast("string")
+    events = (known(calls).select(*_KEY, "turn", F.lit(0).alias("kind"), "tool", "arguments", "needs", text(None).alias("content"))
+              .union(known(results).select(*_KEY, "turn", F.lit(1), text(None), text(None), text(None), "content")))
+    so_far = _in_turn_order("tool", "arguments", "needs", "content")
+    use = F.greatest(F.sum(1 - F.col("kind")).over(so_far), F.lit(1))
+    return events.withColumn("use", use)
+
+
+def _needed_uses(calls: DataFrame) -> DataFrame:
+    """``conv_id``, the call as ``call_id`` and the call that it ``needs``, both as identifier and use.
+
+    The last use of the needed identifier up to the call's own turn is meant, or its first one.
+    """
+    whole = lambda name, use: F.struct(F.col(name).alias("id"), F.col(use).alias("use"))
+    own = calls.withColumn("own", whole("call_id", "use"))
+    none = F.lit(None).cast(own.schema["own"].dataType)
+    asks = own.where("needs is not null").select("conv_id", F.col("needs").alias("call_id"), "turn", F.lit(1).alias("kind"), "own")
+    both = own.select(*_KEY, "turn", F.lit(0).alias("kind"), none.alias("own")).union(asks)
+    found = (both.withColumn("use", F.greatest(F.sum(1 - F.col("kind")).over(_in_turn_order("own")), F.lit(1)))
+             .where("kind = 1").select("conv_id", F.col("own").alias("call_id"), whole("call_id", "use").alias("needs")))
+    return found.union(own.where("needs is null").select("conv_id", "own", none))
+
+
 def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> DataFrame:
-    """One row per call with its result, level, problems and canonical JSON.
+    """One row per call and result, with level, problems and canonical JSON.
 
     ``calls``: ``conv_id``, ``turn``, ``call_id``, ``tool``, ``arguments`` (JSON text), ``needs``.
     ``results``: ``conv_id``, ``turn``, ``call_id``, ``content``. ``tools``: ``tool``, ``parameters``.
-    When an identifier repeats in a conversation, its first call and first result by turn count, and
-    ``calls`` and ``results`` tell how many there were. Results without a call come out with a null
-    ``tool`` and a problem. Rows without conversation or identifier can't be linked and are left out.
+    A repeated identifier stands for another call each time (see ``number_calls``), told apart by
+    ``use``. A call with several results has a row for each, a call without any has one. Results without
+    a call come out with a null ``tool`` and a problem. Rows without conversation or identifier can't be
+    linked and are left out.
     The JSON has sorted keys at every depth and no blanks; a reader orders it by ``level``, ``turn``.
     """
-    def first(rows: DataFrame, count: str, *columns: str) -> DataFrame:
-        return (rows.where("conv_id is not null and call_id is not null").groupBy(*_KEY)
-                .agg(F.min(F.struct("turn", *columns)).alias("first"), F.count("*").alias(count))
-                .select(*_KEY, "first.*", count))
-
-    asked = first(calls, "calls", "tool", "arguments", "needs").checkpoint(eager=True)
-    answers = first(results, "results", "content").withColumnRenamed("turn", "result_turn")
+    key = [*_KEY, "use"]
+    events = number_calls(calls, results).checkpoint(eager=True)
+    asked = events.where("kind = 0").select(*key, "turn", "tool", "arguments", "needs")
+    levels = call_levels(_needed_uses(asked).checkpoint(eager=True)).select("conv_id", "call_id.*", "level").toDF(*key, "level")
+    order = Window.partitionBy(*key).orderBy("turn", "content")
+    answers = events.where("kind = 1").select(*key, F.col("turn").alias("result_turn"), "content",
+                                              F.row_number().over(order).alias("answer"))
     # Read as the only element of a list, so that text behind the object is an error too.
     listed = F.try_parse_json(F.concat(F.lit("["), "arguments", F.lit("]")))
     parsed = F.when(F.try_variant_get(listed, "$[1]", "variant").isNull(), F.try_variant_get(listed, "$[0]", "variant"))
     # Only an object has named arguments.
     named = F.when(F.schema_of_variant(parsed).startswith("OBJECT"), parsed).cast("map<string,variant>")
-    linked = (asked.join(call_levels(asked), _KEY).join(answers, _KEY, "full_outer")
+    linked = (asked.join(levels, key).join(answers, key, "full_outer")
               .join(tools.select("tool", "parameters"), "tool", "left")
               .withColumn("parsed", parsed).withColumn("named", named))
-    late = F.col("result_turn") < F.col("turn")
     extra = F.array_compact(F.array(
-        F.when(F.col("calls").isNotNull() & F.col("level").isNull(), "needs itself"),
-        F.when(F.col("results").isNull(), "no result"), F.when(late, "result before call"),
-        F.when(F.col("calls") > 1, "repeated call"), F.when(F.col("results") > 1, "repeated result")))
-    problems = F.when(F.col("calls").isNull(), F.array(F.lit("result without call"))).otherwise(
+        F.when(F.col("level").isNull(), "needs itself"), F.when(F.col("answer").isNull(), "no result"),
+        F.when(F.col("result_turn") < F.col("turn"), "result before call"), F.when(F.col("answer") > 1, "repeated result")))
+    problems = F.when(F.col("turn").isNull(), F.array(F.lit("result without call"))).otherwise(
         F.concat(argument_problems(F.col("named"), F.col("parameters")), extra))
     message = F.to_json(F.struct(F.col("parsed").alias("arguments"), F.col("call_id").alias("id"), F.col("tool").alias("name"),
                                  F.col("content").alias("result")))
-    return linked.select(*_KEY, "tool", "level", "turn", "result_turn", problems.alias("problems"), message.alias("message"))
+    return linked.select(*key, "tool", "level", "turn", "result_turn", problems.alias("problems"), message.alias("message"))
