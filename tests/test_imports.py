@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import re
 import zipfile
 from decimal import Decimal
 
@@ -185,3 +186,23 @@ def test_import_stream_from_a_drop_folder(spark, uploads):
     assert sorted(got.collect()) == sorted(expected.collect())
     assert {r.source_path.rsplit("/", 1)[-1] for r in got.collect()} == {
         "headers.csv", "latin1.CSV", "quoted.csv", "reordered.csv", "bad.csv", "two_sheets.xlsx"}
+
+
+def test_a_lone_carriage_return_stays_in_its_field():
+    """Made-up files with old line ends inside fields."""
+    content = b'name,cost_price\r\nBulb\rwarm,1.00\r\n"Fan\r\nwhite\r",2.00\r\r\n\r,3\n'
+    assert decode_upload("u/a.csv", content)[2:] == (["name", "cost_price"], [
+        (1, ["Bulb\rwarm", "1.00"]), (2, ["Fan\r\nwhite\r", "2.00\r"]), (3, ["\r", "3"])])
+
+
+def test_a_workbook_without_row_and_cell_references():
+    content = _xlsx([["name", "cost_price"], ["Bulb", 12], ["Fan", None, 7]], [])
+    bare = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(content)) as old, zipfile.ZipFile(bare, "w") as new:
+        for entry in old.namelist():
+            data = old.read(entry)
+            if entry.endswith("sheet1.xml"):
+                data = re.sub(rb'<row r="\d+"', b"<row", re.sub(rb'<c r="[AB]\d+"', b"<c", data))
+            new.writestr(entry, data)
+    assert decode_upload("u/a.xlsx", bare.getvalue()) == ("xlsx", None, ["name", "cost_price"], [
+        (1, ["Bulb", "12"]), (2, ["Fan", None, "7"])])

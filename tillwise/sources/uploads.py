@@ -51,7 +51,12 @@ def decode_csv(content: bytes) -> tuple[str, list[list[str]]]:
         text = content.decode("latin-1")
         encoding = "latin-1"
     csv.field_size_limit(2**31 - 1)
-    records = [rec for rec in csv.reader(io.StringIO(text, newline="")) if rec]
+    # A carriage return without a line feed belongs to its field, but the csv module ends a row there.
+    alone = re.compile("\r(?!\n)")
+    stand_in = next(c for c in map(chr, range(0xE000, 0xF900)) if c not in text) if alone.search(text) else ""
+    records = [rec for rec in csv.reader(io.StringIO(alone.sub(stand_in, text), newline="")) if rec]
+    if stand_in:
+        records = [[field.replace(stand_in, "\r") for field in rec] for rec in records]
     return encoding, records
 
 
@@ -82,11 +87,14 @@ def decode_xlsx(content: bytes) -> list[tuple[int, list[str | None]]]:
             shared = [_text_of(si) for si in sst.findall("m:si", _NS)]
         sheet = ElementTree.fromstring(book.read(sheet_path))
     rows = []
+    number = 0
     for row in sheet.iterfind("m:sheetData/m:row", _NS):
+        number = int(row.get("r") or number + 1)  # rows and cells without a reference follow the one before
         cells: dict[int, str | None] = {}
-        for position, cell in enumerate(row.findall("m:c", _NS)):
+        col = -1
+        for cell in row.findall("m:c", _NS):
             ref = cell.get("r")
-            col = _column_index(_CELL_REF.match(ref).group(1)) if ref else position
+            col = _column_index(_CELL_REF.match(ref).group(1)) if ref else col + 1
             kind = cell.get("t")
             if kind == "inlineStr":
                 node = cell.find("m:is", _NS)
@@ -98,7 +106,7 @@ def decode_xlsx(content: bytes) -> list[tuple[int, list[str | None]]]:
                     value = shared[int(value)]
             cells[col] = value
         width = max(cells) + 1 if cells else 0
-        rows.append((int(row.get("r")), [cells.get(i) for i in range(width)]))
+        rows.append((number, [cells.get(i) for i in range(width)]))
     return rows
 
 
