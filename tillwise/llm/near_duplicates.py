@@ -10,9 +10,9 @@ most false candidates go before their full sets are compared.
 In each band bucket one document leads and the others look at it; each is then compared in full
 with the leader of most of its buckets. Confirmed links join components. This goes on with other
 leaders until few new links turn up, and then the pairs of a bucket that are still in different
-components are compared. Shingles that only one of the remaining documents has can't be shared, which
-rules out most pairs of a large group of near copies by their numbers alone. So such a group costs a few
-comparisons per document instead of one per pair, and no pair that could be linked is left out.
+components are compared. A bitmap marks which shingles each of them has; shingles that only one side
+marks can't be shared, which rules out nearly all unlinked pairs of a large group of near copies. So such
+a group costs a few comparisons per document instead of one per pair, and no link is left out.
 """
 
 from __future__ import annotations
@@ -37,6 +37,8 @@ BANDS, BAND_VALUES = 40, 5
 #: Sketches hold one MinHash value for each of 512 bins of shingles, folded into 1,024 bits.
 SKETCH_BINS, SKETCH_WORDS = 512, 16
 SKETCH_BITS = 64 * SKETCH_WORDS
+#: Bitmaps of shingles have 64 times so many bits.
+MARK_WORDS = 32
 #: Characters that are hashed at once, and parts into which the copies of one text are dealt.
 BLOCK_CHARS, COPY_PARTS = 250_000, 32
 #: Most document ids, and most shingles of compared sets, that are broadcast; 8 bytes each.
@@ -113,9 +115,14 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch, texts in text_blocks(batches, chars=BLOCK_CHARS):
         values, at = shingle_sets(texts)
+        marks = np.zeros((len(texts), MARK_WORDS), dtype=np.uint64)
+        bit = mix(values + np.uint64(3)) % np.uint64(64 * MARK_WORDS)
+        np.bitwise_or.at(marks, (np.repeat(np.arange(len(texts)), np.diff(at)), (bit >> np.uint64(6)).astype(np.int64)),
+                         np.uint64(1) << (bit & np.uint64(63)))
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.ListArray.from_arrays(at.astype(np.int32), pa.array(values.view(np.int64)))],
-            ["doc_id", "shingles"])
+            [batch.column(0), pa.ListArray.from_arrays(at.astype(np.int32), pa.array(values.view(np.int64))),
+             pa.ListArray.from_arrays(np.arange(0, marks.size + 1, MARK_WORDS, dtype=np.int32), pa.array(marks.ravel().view(np.int64)))],
+            ["doc_id", "shingles", "marks"])
 
 
 def _differing(a: str, b: str) -> Column:
@@ -152,25 +159,25 @@ def _alike() -> Column:
     return _differing("p", "q") <= F.greatest("m", "n")
 
 
-def _sharable(sets: DataFrame) -> DataFrame:
-    """For each document its number of shingles ``size`` and how many of them others have too, ``common``.
+def _marked(sets: DataFrame) -> DataFrame:
+    """For each document its number of shingles ``size``, its ``marks``, and how many shingles share a bit, ``hidden``.
 
-    Of several texts under one id the smallest size counts, and all shingles as common.
+    Several texts under one id have no marks, so that their pairs are always compared.
     """
-    alone = (sets.select("doc_id", F.explode("shingles").alias("shingle")).groupBy("shingle")
-             .agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("_last")).where("doc_id = _last")
-             .groupBy("doc_id").agg(F.count("*").alias("alone")))
-    size = F.size("shingles")
-    return (sets.groupBy("doc_id").agg(F.min(size).alias("size"), F.max(size).alias("most_shingles"), F.count("*").alias("texts"))
-            .join(alone, "doc_id", "left")
-            .select("doc_id", "size", (F.col("most_shingles") - F.when(F.col("texts") == 1, F.coalesce("alone", F.lit(0)))
-                                       .otherwise(0)).alias("common")))
+    bits = reduce(add, (F.bit_count(F.col("marks")[i]) for i in range(MARK_WORDS)))
+    return (sets.groupBy("doc_id").agg(F.min(F.size("shingles")).alias("size"), F.count("*").alias("_texts"), F.first("marks").alias("marks"))
+            .withColumn("marks", F.when(F.col("_texts") == 1, F.col("marks")))
+            .select("doc_id", "size", "marks", (F.col("size") - bits).alias("hidden")))
 
 
-def _may_link(size_a: str, common_a: str, size_b: str, common_b: str) -> Column:
-    """Whether two sets would reach the similarity if the smaller number of common shingles were all shared."""
-    most = F.least(common_a, common_b)
-    return most * 100 >= (F.col(size_a) + F.col(size_b) - most) * round(100 * SIMILARITY)
+def _may_link() -> Column:
+    """Whether two sets (``size_a``, ``marks_a``, ``hidden_a`` and the same of b) may share enough shingles.
+
+    A shared shingle is marked on both sides, or hidden behind another one's bit on both.
+    """
+    both = reduce(add, (F.bit_count(F.col("marks_a")[i].bitwiseAND(F.col("marks_b")[i])) for i in range(MARK_WORDS)))
+    most = both + F.least("hidden_a", "hidden_b")
+    return F.coalesce(most * 100 >= (F.col("size_a") + F.col("size_b") - most) * round(100 * SIMILARITY), F.lit(True))
 
 
 def _undecided(members: DataFrame, found: DataFrame) -> DataFrame:
@@ -262,12 +269,12 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     # comes from the first bucket that it shares.
     sets = _full_sets(texts, labelled)
     open_ = (labelled.join(labelled.groupBy("doc_id").agg(F.collect_set("bucket").alias("buckets")), "doc_id")
-             .join(_sharable(sets), "doc_id").join(sketches, "doc_id")
-             .select("doc_id", "bucket", "component", "size", "common", "buckets", "most", "sketch"))
-    left = open_.toDF("a", "bucket", "_a", "size_a", "common_a", "buckets_a", "m", "p")
-    right = open_.toDF("b", "bucket", "_b", "size_b", "common_b", "buckets_b", "n", "q")
+             .join(_marked(sets), "doc_id").join(sketches, "doc_id")
+             .select("doc_id", "bucket", "component", "size", "marks", "hidden", "buckets", "most", "sketch"))
+    left = open_.toDF("a", "bucket", "_a", "size_a", "marks_a", "hidden_a", "buckets_a", "m", "p")
+    right = open_.toDF("b", "bucket", "_b", "size_b", "marks_b", "hidden_b", "buckets_b", "n", "q")
     rest = (left.join(right, (left["bucket"] == right["bucket"]) & (F.col("_a") < F.col("_b"))
-                      & _may_link("size_a", "common_a", "size_b", "common_b") & _alike()
+                      & _alike() & _may_link()
                       & (F.array_min(F.array_intersect("buckets_a", "buckets_b")) == left["bucket"]))
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
             .join(tried, ["a", "b"], "left_anti").checkpoint(eager=True))
@@ -284,7 +291,7 @@ def _full_sets(texts: DataFrame, documents: DataFrame) -> DataFrame:
     ids = documents.select("doc_id").distinct().checkpoint(eager=True)
     if ids.count() <= BROADCAST_IDS:  # 8 bytes each; beyond that the texts are joined by shuffling
         ids = F.broadcast(ids)
-    return (texts.join(ids, "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, shingles array<long>")
+    return (texts.join(ids, "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, shingles array<long>, marks array<long>")
             .checkpoint(eager=True))
 
 
