@@ -184,6 +184,31 @@ def test_languages_of_unseen_texts(spark):
     assert language.identify(strange, fitted).first().rejected
 
 
+def test_few_units_are_exchanged_until_the_size_is_met():
+    sizes = np.array([900.0, 400.0, 350.0, 20.0, 10.0])
+    shares = np.array([1.0, 0.0, 0.0, 1.0, 0.0])
+    mixing._exchange(shares, sizes, 360.0 - shares @ sizes)
+    assert shares.sum() == 2 and shares @ sizes == 360
+    alone = np.array([1.0])
+    mixing._exchange(alone, np.array([5.0]), 2.0)
+    assert alone == [1]
+
+
+def test_mixture_of_small_sources_with_long_documents(spark):
+    sizes = [2000, 700, *range(3, 50)]
+    docs = spark.createDataFrame([(f"s{k}", 100 * k + i, size + k) for k in range(6) for i, size in enumerate(sizes)],
+                                 "source string, unit long, size long")
+    plan = mixing.mix_plan(docs).groupBy("source").agg(F.sum(F.col("size") * F.col("copies")).alias("taken"), F.first("target").alias("target"))
+    assert all(abs(r.taken - r.target) <= 0.01 * r.target for r in plan.collect())
+
+
+def test_labels_are_told_apart_with_the_fewest_errors():
+    x, y = np.array([0.0, 0.0, 1.0, 2.0, 6.0, 7.0, 7.0]), np.array([0, 1, 0, 0, 1, 1, 0])
+    cut = toxicity._best_cut(x, y)
+    errors = lambda c: int(((x >= c) != y).sum())
+    assert cut == 4 and errors(cut) == min(map(errors, np.arange(-1, 9, 0.5)))
+
+
 def test_disguised_toxic_words_are_restored_and_scored(spark):
     # "moron" and "idiot" stand for toxic words.
     rows = [(i, _prose(i, 40) + (" moron idiot " if i % 5 == 0 else " friend ") + _prose(i + 1, 5)) for i in range(400)]

@@ -8,7 +8,8 @@ arrived at 0 or 1, so that the totals of the sample stay at their targets.
 
 The moves are made in blocks of a few thousand documents in parallel. What each block leaves
 open (two documents at most) is gathered into new blocks, until one small block per source
-remains; its last two documents are settled so that the size comes closest to the target.
+remains. There the last two documents are settled, and taken documents exchanged for untaken
+ones, so that the size comes closest to the target.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from pyspark.sql import functions as F
 WEIGHTS = (5.0, 2.0, 1.0)
 MOST_REPEATS = 3
 BLOCK_ROWS = 1000
+#: Share of its target by which a source may miss it without further trials, and large units tried otherwise.
+CLOSE, LARGE_UNITS = 0.001, 8
 _UNITS = "source string, unit long, size long, share double, blocks int"
 _UNIT_COLUMNS = ["source", "unit", "size", "share", "blocks"]
 
@@ -61,17 +64,42 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS,
             .select("source", "source_size", "target"))
 
 
+def _exchange(shares: np.ndarray, sizes: np.ndarray, missing: float) -> None:
+    """Exchange taken units for untaken ones, pair by pair, while that brings the size closer to its target.
+
+    ``missing`` is the target less the size taken. The number of units taken stays as long as that
+    is enough; what is missing then is made up by single units that are added or left out.
+    """
+    for spare in (0, len(sizes)):  # exchanged for a spare unit without size, a unit is added or left out
+        held = np.concatenate([shares, np.ones(spare), np.zeros(spare)])
+        size = np.concatenate([sizes, np.zeros(2 * spare)])
+        while len(taken := np.flatnonzero(held == 1)) and len(left := np.flatnonzero(held == 0)):
+            left = left[np.argsort(size[left], kind="stable")]
+            wanted = size[taken] + missing
+            after = np.searchsorted(size[left], wanted)
+            near = np.stack([np.maximum(after - 1, 0), np.minimum(after, len(left) - 1)])
+            off = abs(wanted - size[left[near]])
+            side, i = np.unravel_index(off.argmin(), off.shape)
+            if off[side, i] >= abs(missing) - 1e-6:
+                break
+            out, into = taken[i], left[near[side, i]]
+            held[out], held[into] = 0.0, 1.0
+            missing += size[out] - size[into]
+        shares[:] = held[:len(sizes)]
+
+
 def _flight(pdf: pd.DataFrame) -> pd.DataFrame:
     """Cube method over one block of a source, keeping the sums of shares and of shares times size.
 
     Each move follows the open unit of the largest size, projected on the directions that keep
     both sums, so that large units are settled while many small ones can make up for them. Two
-    units at most stay open; the last block of a source settles them too.
+    units at most stay open; the last block of a source settles them too and evens out what they miss.
     """
     pdf = pdf.sort_values(["size", "unit"], ascending=False, ignore_index=True)
     shares, sizes = pdf["share"].to_numpy().copy(), pdf["size"].to_numpy().astype(float)
     draws = iter(np.random.default_rng(abs(int(pdf["unit"].iloc[0]))).random(len(pdf)))
     rows = np.flatnonzero((shares > 0) & (shares < 1))
+    target = shares @ sizes
     while len(rows) > 2:
         x, off = shares[rows], sizes[rows] - sizes[rows].mean()
         spread = off @ off or 1.0
@@ -86,9 +114,21 @@ def _flight(pdf: pd.DataFrame) -> pd.DataFrame:
         x = x + direction * (up if next(draws) * (up + down) < down else -down)
         shares[rows] = np.where(x < 1e-9, 0.0, np.where(x > 1 - 1e-9, 1.0, x))
         rows = rows[(shares[rows] > 0) & (shares[rows] < 1)]
-    if len(rows) and pdf["blocks"].iloc[0] == 1:
-        ends = np.array(list(itertools.product((0.0, 1.0), repeat=len(rows))))
-        shares[rows] = ends[np.argmin(abs((ends - shares[rows]) @ sizes[rows]))]
+    if pdf["blocks"].iloc[0] == 1:
+        if len(rows):
+            ends = np.array(list(itertools.product((0.0, 1.0), repeat=len(rows))))
+            shares[rows] = ends[np.argmin(abs((ends - shares[rows]) @ sizes[rows]))]
+        # Where exchanges end far from the target, they start again with a large unit decided the other way.
+        landed = [shares]
+        for large in (None, *np.argsort(-sizes, kind="stable")[:LARGE_UNITS]):
+            trial = shares.copy()
+            if large is not None:
+                trial[large] = 1 - trial[large]
+            _exchange(trial, sizes, target - trial @ sizes)
+            landed.append(trial)
+            if abs(target - trial @ sizes) <= CLOSE * target:
+                break
+        shares = min(landed, key=lambda x: abs(target - x @ sizes))
     return pdf.assign(share=shares)
 
 

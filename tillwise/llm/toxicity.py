@@ -180,8 +180,22 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(self.slope * evidence + self.shift, -30, 30)))
 
 
+def _best_cut(x: np.ndarray, y: np.ndarray) -> float:
+    """The value of ``x`` that tells the two labels apart with the fewest errors, in the middle of the widest such gap."""
+    values, at = np.unique(x, return_inverse=True)
+    ones, zeros = (np.concatenate([[0], np.cumsum(np.bincount(at[y == label], minlength=len(values)))]) for label in (1, 0))
+    errors = ones + zeros[-1] - zeros  # with the first i values below the cut
+    bounds = np.concatenate([values[:1] - 1, values, values[-1:] + 1])
+    best = np.argmax(np.where(errors == errors.min(), np.diff(bounds), -1))
+    return float(bounds[best] + bounds[best + 1]) / 2
+
+
 def _curve(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
-    """Slope and shift of a logistic curve, by Newton's method with a weak pull to 0."""
+    """Slope and shift of a logistic curve, by Newton's method with a weak pull to 0.
+
+    The curve passes one half where the labels are told apart best. Texts that are labelled toxic for
+    reasons that their words don't show would otherwise push that point above many toxic texts.
+    """
     scale = max(x.std(), 1e-9)
     a, b = np.stack([x / scale, np.ones(len(x))], 1), np.zeros(2)
     for _ in range(50):
@@ -190,7 +204,8 @@ def _curve(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
         b = b + step
         if abs(step).max() < 1e-6:
             break
-    return b[0] / scale, b[1]
+    slope = b[0] / scale
+    return slope, -slope * _best_cut(x, y) if slope > 0 else b[1]
 
 
 def fit_toxicity(texts: DataFrame, labelled: DataFrame, fit_rows: int = FIT_ROWS) -> ToxicityModel:
