@@ -42,6 +42,18 @@ def clean_header(name) -> str:
     return ("" if name is None else str(name)).strip().lower()
 
 
+def csv_records(text: str) -> list[list[str]]:
+    """Fields of every row of CSV text, without empty lines."""
+    csv.field_size_limit(2**31 - 1)
+    # A carriage return without a line feed belongs to its field, but the csv module ends a row there.
+    alone = re.compile("\r(?!\n)")
+    stand_in = next(c for c in map(chr, range(0xE000, 0xF900)) if c not in text) if alone.search(text) else ""
+    records = [rec for rec in csv.reader(io.StringIO(alone.sub(stand_in, text), newline="")) if rec]
+    if stand_in:
+        records = [[field.replace(stand_in, "\r") for field in rec] for rec in records]
+    return records
+
+
 def decode_csv(content: bytes) -> tuple[str, list[list[str]]]:
     """Records of a CSV file: UTF-8 (BOM dropped) or, if not valid UTF-8, Latin-1."""
     try:
@@ -50,14 +62,7 @@ def decode_csv(content: bytes) -> tuple[str, list[list[str]]]:
     except UnicodeDecodeError:
         text = content.decode("latin-1")
         encoding = "latin-1"
-    csv.field_size_limit(2**31 - 1)
-    # A carriage return without a line feed belongs to its field, but the csv module ends a row there.
-    alone = re.compile("\r(?!\n)")
-    stand_in = next(c for c in map(chr, range(0xE000, 0xF900)) if c not in text) if alone.search(text) else ""
-    records = [rec for rec in csv.reader(io.StringIO(alone.sub(stand_in, text), newline="")) if rec]
-    if stand_in:
-        records = [[field.replace(stand_in, "\r") for field in rec] for rec in records]
-    return encoding, records
+    return encoding, csv_records(text)
 
 
 def _column_index(letters: str) -> int:
