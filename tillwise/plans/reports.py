@@ -638,6 +638,12 @@ def allocate_stock(spark: SparkSession, root: str) -> DataFrame:
     return carts.allocate_stock(t("cart_adds"), t("products"))
 
 
+def lost_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Units that carts didn't get for lack of stock, per product, to see what to stock more of."""
+    t = _t(spark, root)
+    return carts.lost_sales(t("cart_adds"), t("products"))
+
+
 def resolve_by_label(spark: SparkSession, root: str) -> DataFrame:
     """Picked labels resolved to products the way the till does."""
     t = _t(spark, root)
@@ -744,6 +750,31 @@ FROM runs WHERE balance <= 0 GROUP BY product_id, run
 """
 
 
+def stock_count_losses(spark: SparkSession, root: str) -> DataFrame:
+    """Units missing or surplus at every manual count, to find theft, breakage and unrecorded sales."""
+    t = _t(spark, root)
+    return stock.stock_count_losses(t("stock_moves"), t("products"))
+
+
+STOCK_COUNT_LOSSES_SQL = _LEDGER + """
+numbered AS (
+  SELECT *, coalesce(lag(segment) OVER w, 0) AS segment_before, lag(balance) OVER w AS balance_before
+  FROM ledger WINDOW w AS (PARTITION BY product_id ORDER BY ts, seq)),
+sold AS (
+  SELECT product_id, segment, sum(-delta) AS units FROM ledger GROUP BY product_id, segment)
+SELECT n.product_id, n.seq, n.ts AS counted_at,
+  CASE WHEN first_in_history THEN coalesce(p.current_stock, 0) ELSE balance_before END AS expected,
+  n.quantity AS counted, n.quantity - CASE WHEN first_in_history THEN coalesce(p.current_stock, 0) ELSE balance_before END AS difference,
+  coalesce(s.units, 0) AS sold_since,
+  CASE WHEN p.id IS NULL THEN 0 ELSE p.cost_price
+    * (n.quantity - CASE WHEN first_in_history THEN coalesce(p.current_stock, 0) ELSE balance_before END) END AS value
+FROM (SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY ts, seq) = 1 AS first_in_history FROM numbered) n
+LEFT JOIN products p ON p.id = n.product_id
+LEFT JOIN sold s ON s.product_id = n.product_id AND s.segment = n.segment_before AND NOT first_in_history
+WHERE n.kind = 'set'
+"""
+
+
 def stock_sales_audit(spark: SparkSession, root: str) -> DataFrame:
     """Stock deductions against recorded sales, per product."""
     t = _t(spark, root)
