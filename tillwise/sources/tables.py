@@ -38,6 +38,8 @@ SCHEMAS: dict[str, str] = {
     "product_edits": "product_id bigint, seq int, edited_at timestamp, changes string",
     "stock_moves": "product_id bigint, ts timestamp, seq bigint, kind string, quantity bigint, "
                    "recorded_at timestamp",
+    "stock_postings": "sale_id bigint, line_no int, product_id bigint, kind string, quantity bigint, "
+                      "posted_at timestamp",
     "upload_files": "path string, modified_at timestamp, length bigint, content binary",
     "shop_profile": "id int, shop_name string, shop_address string, shop_contact string, "
                     "upi_id string, tax_percent decimal(5,2)",
