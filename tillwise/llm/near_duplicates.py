@@ -159,25 +159,36 @@ def _alike() -> Column:
     return _differing("p", "q") <= F.greatest("m", "n")
 
 
+def _words(name: str, count: int) -> list[Column]:
+    """The words of a bitmap as columns of their own.
+
+    Conditions over them compile to small methods. Over arrays they become one method too large for the JVM to
+    optimize, which makes each comparison several times slower.
+    """
+    return [F.coalesce(F.col(name)[i], F.lit(0)).alias(f"{name}{i}") for i in range(count)]
+
+
 def _marked(sets: DataFrame) -> DataFrame:
     """For each document its number of shingles ``size``, its ``marks``, and how many shingles share a bit, ``hidden``.
 
-    Several texts under one id have no marks, so that their pairs are always compared.
+    Several texts under one id count as an empty set with every bit marked, so that their pairs are always compared.
     """
     bits = reduce(add, (F.bit_count(F.col("marks")[i]) for i in range(MARK_WORDS)))
+    one = F.col("_texts") == 1
     return (sets.groupBy("doc_id").agg(F.min(F.size("shingles")).alias("size"), F.count("*").alias("_texts"), F.first("marks").alias("marks"))
-            .withColumn("marks", F.when(F.col("_texts") == 1, F.col("marks")))
-            .select("doc_id", "size", "marks", (F.col("size") - bits).alias("hidden")))
+            .select("doc_id", F.when(one, F.col("size")).otherwise(0).alias("size"),
+                    F.when(one, F.col("marks")).otherwise(F.array_repeat(F.lit(-1).cast("long"), MARK_WORDS)).alias("marks"),
+                    F.when(one, F.col("size") - bits).otherwise(2**30).alias("hidden")))
 
 
 def _may_link() -> Column:
-    """Whether two sets (``size_a``, ``marks_a``, ``hidden_a`` and the same of b) may share enough shingles.
+    """Whether two sets (``size_a``, ``hidden_a``, the words of ``marks`` and the same of b) may share enough shingles.
 
     A shared shingle is marked on both sides, or hidden behind another one's bit on both.
     """
-    both = reduce(add, (F.bit_count(F.col("marks_a")[i].bitwiseAND(F.col("marks_b")[i])) for i in range(MARK_WORDS)))
+    both = reduce(add, (F.bit_count(F.col(f"marks{i}_a").bitwiseAND(F.col(f"marks{i}_b"))) for i in range(MARK_WORDS)))
     most = both + F.least("hidden_a", "hidden_b")
-    return F.coalesce(most * 100 >= (F.col("size_a") + F.col("size_b") - most) * round(100 * SIMILARITY), F.lit(True))
+    return most.cast("long") * 100 >= (F.col("size_a") + F.col("size_b") - most) * round(100 * SIMILARITY)
 
 
 def _undecided(members: DataFrame, found: DataFrame) -> DataFrame:
@@ -270,13 +281,14 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     sets = _full_sets(texts, labelled)
     open_ = (labelled.join(labelled.groupBy("doc_id").agg(F.collect_set("bucket").alias("buckets")), "doc_id")
              .join(_marked(sets), "doc_id").join(sketches, "doc_id")
-             .select("doc_id", "bucket", "component", "size", "marks", "hidden", "buckets", "most", "sketch"))
-    left = open_.toDF("a", "bucket", "_a", "size_a", "marks_a", "hidden_a", "buckets_a", "m", "p")
-    right = open_.toDF("b", "bucket", "_b", "size_b", "marks_b", "hidden_b", "buckets_b", "n", "q")
-    rest = (left.join(right, (left["bucket"] == right["bucket"]) & (F.col("_a") < F.col("_b"))
-                      & _alike() & _may_link()
-                      & (F.array_min(F.array_intersect("buckets_a", "buckets_b")) == left["bucket"]))
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+             .select("doc_id", "bucket", "component", "size", "hidden", "buckets", "most",
+                     *_words("marks", MARK_WORDS), *_words("sketch", SKETCH_WORDS)))
+    left, right = (open_.toDF(*[f"{c}_{side}" for c in open_.columns]) for side in "ab")
+    differing = reduce(add, (F.bit_count(F.col(f"sketch{i}_a").bitwiseXOR(F.col(f"sketch{i}_b"))) for i in range(SKETCH_WORDS)))
+    rest = (left.join(right, (F.col("bucket_a") == F.col("bucket_b")) & (F.col("component_a") < F.col("component_b"))
+                      & (differing <= F.greatest("most_a", "most_b")) & _may_link()
+                      & (F.array_min(F.array_intersect("buckets_a", "buckets_b")) == F.col("bucket_a")))
+            .select(F.least("doc_id_a", "doc_id_b").alias("a"), F.greatest("doc_id_a", "doc_id_b").alias("b"))
             .join(tried, ["a", "b"], "left_anti").checkpoint(eager=True))
     bridges = _confirmed(rest, sets).checkpoint(eager=True)
 
