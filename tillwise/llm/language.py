@@ -72,7 +72,9 @@ def fit_languages(texts: DataFrame, calibration_rows: int = CALIBRATION_ROWS) ->
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(list(totals)), pa.array(letters)],
                                              ["label", "totals", "letters"])
 
-    sample = (known.where(F.pmod(F.xxhash64("text"), F.lit(share)) == 0).limit(calibration_rows)
+    # Distinct texts in the order of their hash, so that every run takes the same ones.
+    sample = (known.where(F.pmod(F.xxhash64("text"), F.lit(share)) == 0).distinct()
+              .orderBy(F.xxhash64("text"), "text", "label").limit(calibration_rows)
               .mapInArrow(measure, "label string, totals array<double>, letters long").toPandas())
     if len(sample):
         fitted.calibrate(np.stack(sample["totals"]), sample["letters"].to_numpy(), sample["label"].tolist())
