@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.text import utc_date
-from tillwise.operators.lines import LINE_COLUMNS
+from tillwise.operators.lines import LINE_COLUMNS, join_sales
 
 LINE_KEY = ["sale_id", "line_no", "product_id"]
 
@@ -15,7 +15,7 @@ def standing_lines(lines: DataFrame, bills: DataFrame, voids: DataFrame) -> Data
     """Every distinct line of the recorded sales that were not cancelled, with its ``sale_date``."""
     sales = (bills.select(F.col("id").alias("sale_id"), utc_date("created_at").alias("sale_date"))
              .join(voids.select("sale_id"), "sale_id", "left_anti"))
-    return lines.select(*LINE_COLUMNS).join(sales, "sale_id").distinct()
+    return join_sales(lines.select(*LINE_COLUMNS), sales).distinct()
 
 
 def stock_corrections(postings: DataFrame, lines: DataFrame, bills: DataFrame, voids: DataFrame) -> DataFrame:
