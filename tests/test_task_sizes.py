@@ -9,7 +9,7 @@ import pytest
 from tests.compare import assert_same, duck, rows_of_duck, rows_of_spark
 from tests.conftest import data_root
 from tillwise.operators import lines
-from tillwise.plans import upkeep
+from tillwise.plans import reports, upkeep
 
 
 @pytest.fixture()
@@ -24,6 +24,7 @@ def large(spark, monkeypatch):
 
 @pytest.mark.parametrize("job, statement, key, least", [
     (lambda s, root: upkeep.stock_repair_run(s, root, write=False), upkeep.STOCK_REPAIR_RUN_SQL, "sale_id", 39),
+    (reports.category_monthly_sales, reports.CATEGORY_MONTHLY_SALES_SQL, "sale_id", 39),
 ])
 def test_tasks_grow_in_number(spark, large, job, statement, key, least):
     found = job(spark, large)

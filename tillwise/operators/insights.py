@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.text import normalize_phone, strip_outer_space, utc_date, utc_month, wall_clock
+from tillwise.operators.lines import join_sales
 
 AMOUNT = "decimal(38,2)"
 def _zero() -> Column:
@@ -183,7 +184,7 @@ def dashboard_kpis(lines: DataFrame, bills: DataFrame, products: DataFrame, as_o
 def _lines_with_month(lines: DataFrame, bills: DataFrame) -> DataFrame:
     """Lines that have a bill, with the bill's UTC month."""
     month = bills.select(F.col("id").alias("sale_id"), utc_month("created_at").alias("month"))
-    return lines.select("sale_id", "product_id", "quantity", "price_at_sale").join(month, "sale_id")
+    return join_sales(lines.select("sale_id", "product_id", "quantity", "price_at_sale"), month)
 
 
 def category_monthly_sales(lines: DataFrame, bills: DataFrame, products: DataFrame) -> DataFrame:
