@@ -25,6 +25,7 @@ def large(spark, monkeypatch):
 @pytest.mark.parametrize("job, statement, key, least", [
     (lambda s, root: upkeep.stock_repair_run(s, root, write=False), upkeep.STOCK_REPAIR_RUN_SQL, "sale_id", 39),
     (reports.category_monthly_sales, reports.CATEGORY_MONTHLY_SALES_SQL, "sale_id", 39),
+    (reports.invoice_lines, reports.INVOICE_LINES_SQL, "sale_id", 11),
 ])
 def test_tasks_grow_in_number(spark, large, job, statement, key, least):
     found = job(spark, large)
