@@ -26,6 +26,7 @@ def large(spark, monkeypatch):
     (lambda s, root: upkeep.stock_repair_run(s, root, write=False), upkeep.STOCK_REPAIR_RUN_SQL, "sale_id", 39),
     (reports.category_monthly_sales, reports.CATEGORY_MONTHLY_SALES_SQL, "sale_id", 39),
     (reports.invoice_lines, reports.INVOICE_LINES_SQL, "sale_id", 11),
+    (lambda s, root: upkeep.reorder_threshold_run(s, root, write=False), upkeep.REORDER_THRESHOLD_RUN_SQL, "product_id", 25),
 ])
 def test_tasks_grow_in_number(spark, large, job, statement, key, least):
     found = job(spark, large)

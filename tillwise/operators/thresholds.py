@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwise.operators.lines import spread
+
 
 def reorder_levels(daily: DataFrame, products: DataFrame, terms: DataFrame, service_percent: int = 95,
                    default_lead_days: int = 7) -> DataFrame:
@@ -23,7 +25,8 @@ def reorder_levels(daily: DataFrame, products: DataFrame, terms: DataFrame, serv
     # Stretches are numbered from 0. A sale day enters with one of them and has left in a later one.
     day = F.datediff("sale_date", "_from")
     first = F.greatest(day - F.col("lead_days") + 1, F.lit(0))
-    steps = (daily.join(wanted.select("product_id", "lead_days"), "product_id").join(F.broadcast(period))
+    sold, leads = spread(daily, "product_id", wanted.select("product_id", "lead_days"))
+    steps = (sold.join(leads, "product_id").join(F.broadcast(period))
              .withColumn("cases", cases)
              .select("product_id", "cases", F.inline(F.array(
                  F.struct(F.lit(0).alias("at"), F.lit(0).cast("bigint").alias("change")),
