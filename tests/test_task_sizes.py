@@ -9,7 +9,7 @@ import pytest
 from tests.compare import assert_same, duck, rows_of_duck, rows_of_spark
 from tests.conftest import data_root
 from tillwise.operators import lines
-from tillwise.plans import reports, upkeep
+from tillwise.plans import reports, runs, upkeep
 
 
 @pytest.fixture()
@@ -27,6 +27,7 @@ def large(spark, monkeypatch):
     (reports.category_monthly_sales, reports.CATEGORY_MONTHLY_SALES_SQL, "sale_id", 39),
     (reports.invoice_lines, reports.INVOICE_LINES_SQL, "sale_id", 11),
     (lambda s, root: upkeep.reorder_threshold_run(s, root, write=False), upkeep.REORDER_THRESHOLD_RUN_SQL, "product_id", 25),
+    (lambda s, root: runs.sales_history_load(s, root, write=False), runs.SALES_HISTORY_LOAD_SQL, "sale_id", 39),
 ])
 def test_tasks_grow_in_number(spark, large, job, statement, key, least):
     found = job(spark, large)
