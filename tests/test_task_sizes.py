@@ -28,6 +28,7 @@ def large(spark, monkeypatch):
     (reports.invoice_lines, reports.INVOICE_LINES_SQL, "sale_id", 11),
     (lambda s, root: upkeep.reorder_threshold_run(s, root, write=False), upkeep.REORDER_THRESHOLD_RUN_SQL, "product_id", 25),
     (lambda s, root: runs.sales_history_load(s, root, write=False), runs.SALES_HISTORY_LOAD_SQL, "sale_id", 39),
+    (reports.bought_together, reports.BOUGHT_TOGETHER_SQL, "sale_id", 39),
     (reports.top_products_monthly, reports.TOP_PRODUCTS_MONTHLY_SQL, "sale_id", 39),
 ])
 def test_tasks_grow_in_number(spark, large, job, statement, key, least):
