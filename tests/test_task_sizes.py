@@ -37,3 +37,14 @@ def test_tasks_grow_in_number(spark, large, job, statement, key, least):
     tasks = {int(n) for n in re.findall(rf"hashpartitioning\({key}#\d+L?, (\d+)\)", plan)}
     assert max(tasks) >= least
     assert_same(rows_of_spark(found), rows_of_duck(duck(large), statement))
+
+
+@pytest.mark.parametrize("most, tasks", [(5_000, 200), (20, 250)])
+def test_rows_are_dealt_without_holding_them(spark, monkeypatch, most, tasks):
+    """Spark deals rows to up to 200 tasks as they come; only tables too large for so few tasks get more."""
+    monkeypatch.setattr(lines, "ROWS_PER_TASK", 20)
+    monkeypatch.setattr(lines, "MOST_ROWS_PER_TASK", most)
+    [dealt] = lines.spread(spark.range(5_000), "id")
+    plan = dealt._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"hashpartitioning\(id#\d+L?, (\d+)\)", plan) == [str(tasks)]
+    assert sorted(r.id for r in dealt.collect()) == list(range(5_000))
